@@ -76,3 +76,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the work folder and read it back.
+
+    Iterative jobs use this to cut lineage each round. Unlike an RDD
+    checkpoint, a written table carries real size statistics, so the planner's
+    estimates do not compound from round to round.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
