@@ -9,7 +9,8 @@ joins and aggregations, each round written out as a table to cut the lineage.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -70,6 +71,49 @@ def term_distances(gram: DataFrame, index: DataFrame) -> DataFrame:
     return d.join(F.broadcast(a), "i").join(F.broadcast(b), "j").select("a", "b", "dist")
 
 
+# One Ward round in three statements over the previous round's table {state}:
+# merge heights of all cluster pairs, the mutual nearest pairs that merge,
+# and the next state (clusters, re-summed pairs, this round's merges).
+WARD_HEIGHTS_SQL = """
+WITH clusters AS (SELECT a AS cid, size, s AS t FROM {state} WHERE kind = 'c'),
+pairs AS (SELECT a AS c1, b AS c2, s FROM {state} WHERE kind = 'p')
+SELECT p.c1, p.c2, p.s, x.size AS n1, y.size AS n2, x.t AS t1, y.t AS t2,
+       (x.size * y.size / (x.size + y.size))
+       * (2 * p.s / (x.size * y.size) - x.t / (x.size * x.size) - y.t / (y.size * y.size)) AS h
+FROM pairs p JOIN clusters x ON p.c1 = x.cid JOIN clusters y ON p.c2 = y.cid
+"""
+
+WARD_MERGES_SQL = """
+WITH both_ways AS (SELECT c1 AS c, c2 AS o, h FROM {heights} UNION ALL SELECT c2 AS c, c1 AS o, h FROM {heights}),
+nearest AS (SELECT c, min(struct(h, o)) AS best FROM both_ways GROUP BY c),
+mutual AS (
+    SELECT a.c AS c1, a.best.o AS c2 FROM nearest a JOIN nearest b ON a.best.o = b.c AND b.best.o = a.c
+    WHERE a.c < a.best.o)
+SELECT h.c1 AS l, h.c2 AS r, h.h, h.n1 + h.n2 AS size, h.t1 + h.t2 + 2 * h.s AS t
+FROM {heights} h JOIN mutual ON h.c1 = mutual.c1 AND h.c2 = mutual.c2
+"""
+
+WARD_NEXT_SQL = """
+WITH clusters AS (SELECT a AS cid, size, s AS t FROM {state} WHERE kind = 'c'),
+pairs AS (SELECT a AS c1, b AS c2, s FROM {state} WHERE kind = 'p'),
+relabel AS (SELECT r AS old, l AS new FROM {merged}),
+new_clusters AS (
+    SELECT c.cid, c.size, c.t FROM clusters c
+    LEFT JOIN relabel g ON c.cid = g.old LEFT JOIN {merged} m ON c.cid = m.l
+    WHERE g.old IS NULL AND m.l IS NULL
+    UNION ALL SELECT l AS cid, size, t FROM {merged}),
+renamed AS (
+    SELECT coalesce(r1.new, p.c1) AS x, coalesce(r2.new, p.c2) AS y, p.s
+    FROM pairs p LEFT JOIN relabel r1 ON p.c1 = r1.old LEFT JOIN relabel r2 ON p.c2 = r2.old),
+new_pairs AS (
+    SELECT least(x, y) AS c1, greatest(x, y) AS c2, sum(s) AS s FROM renamed WHERE x <> y
+    GROUP BY least(x, y), greatest(x, y))
+SELECT 'c' AS kind, cid AS a, CAST(NULL AS STRING) AS b, size, t AS s, CAST(NULL AS DOUBLE) AS h FROM new_clusters
+UNION ALL SELECT 'p', c1, c2, CAST(NULL AS BIGINT), s, CAST(NULL AS DOUBLE) FROM new_pairs
+UNION ALL SELECT 'm', l, r, size, CAST(NULL AS DOUBLE), h FROM {merged}
+"""
+
+
 def ward_linkage(spark: SparkSession, dist: DataFrame, terms: DataFrame) -> DataFrame:
     """Ward's method applied to the given (unsquared) distances.
 
@@ -82,70 +126,41 @@ def ward_linkage(spark: SparkSession, dist: DataFrame, terms: DataFrame) -> Data
     reducible, so these merges are those of the one-at-a-time algorithm;
     the merges are numbered by height at the end.
 
-    Each round writes one table holding the clusters (``kind = 'c'``), the
-    cluster pairs (``'p'``) and the round's merges (``'m'``).
+    Each round is one SQL statement over the previous round's table, which
+    holds the clusters (``kind = 'c'``: id = smallest term, size, S_AA), the
+    cluster pairs (``'p'``: S_AB) and the merges of that round (``'m'``).
     """
-    def state(kind, a, b, size, s, h):
-        return [F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"), size.cast("long").alias("size"),
-                s.cast("double").alias("s"), h.cast("double").alias("h")]
-
-    null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
-    first = terms.select(*state("c", F.col("term"), null_s, F.lit(1), F.lit(0.0), null_d)).unionByName(
-        dist.select(*state("p", F.col("a"), F.col("b"), F.lit(None), F.col("dist"), null_d))
+    first = terms.selectExpr(
+        "'c' AS kind", "term AS a", "CAST(NULL AS STRING) AS b", "CAST(1 AS BIGINT) AS size",
+        "CAST(0.0 AS DOUBLE) AS s", "CAST(NULL AS DOUBLE) AS h",
+    ).unionByName(
+        dist.selectExpr(
+            "'p' AS kind", "a", "b", "CAST(NULL AS BIGINT) AS size", "CAST(dist AS DOUBLE) AS s", "CAST(NULL AS DOUBLE) AS h"
+        )
     )
-    current = materialize(first, "ward-round")
+    current = materialize(first, "ward-round", files=1)
+    tag = uuid.uuid4().hex[:12]
+    names = {"state": f"ward_state_{tag}", "heights": f"ward_heights_{tag}", "merged": f"ward_merged_{tag}"}
     rounds = []
-    while current.where(F.col("kind") == "c").count() > 1:
-        clusters = current.where(F.col("kind") == "c").select(F.col("a").alias("cid"), "size", F.col("s").alias("s_self"))
-        pairs = current.where(F.col("kind") == "p").select(F.col("a").alias("c1"), F.col("b").alias("c2"), "s")
-        c1 = clusters.select(F.col("cid").alias("c1"), F.col("size").alias("n1"), F.col("s_self").alias("t1"))
-        c2 = clusters.select(F.col("cid").alias("c2"), F.col("size").alias("n2"), F.col("s_self").alias("t2"))
-        n1, n2 = F.col("n1"), F.col("n2")
-        height = (n1 * n2 / (n1 + n2)) * (2 * F.col("s") / (n1 * n2) - F.col("t1") / (n1 * n1) - F.col("t2") / (n2 * n2))
-        # Cluster-level tables have at most one row per kept term, so they are broadcast.
-        h = pairs.join(F.broadcast(c1), "c1").join(F.broadcast(c2), "c2").select("c1", "c2", "s", "n1", "n2", "t1", "t2", height.alias("h")).cache()
-        both = h.select(F.col("c1").alias("c"), F.col("c2").alias("o"), "h").unionByName(
-            h.select(F.col("c2").alias("c"), F.col("c1").alias("o"), "h")
-        )
-        nearest = both.groupBy("c").agg(F.min(F.struct("h", "o")).alias("best"))
-        mine = nearest.select(F.col("c").alias("c1"), F.col("best.o").alias("c2"))
-        theirs = nearest.select(F.col("c").alias("c2"), F.col("best.o").alias("back"))
-        mutual = mine.join(F.broadcast(theirs), "c2").where((F.col("back") == F.col("c1")) & (F.col("c1") < F.col("c2")))
-        merged = h.join(F.broadcast(mutual), ["c1", "c2"]).select(
-            F.col("c1").alias("left_term"),
-            F.col("c2").alias("right_term"),
-            "h",
-            (F.col("n1") + F.col("n2")).alias("size"),
-            (F.col("t1") + F.col("t2") + 2 * F.col("s")).alias("s_self"),
-        ).cache()
-        relabel = merged.select(F.col("right_term").alias("old"), F.col("left_term").alias("new"))
-        untouched = clusters.join(F.broadcast(merged.select(F.col("left_term").alias("cid"))), "cid", "left_anti").join(
-            F.broadcast(relabel.select(F.col("old").alias("cid"))), "cid", "left_anti"
-        )
-        new_clusters = untouched.unionByName(merged.select(F.col("left_term").alias("cid"), "size", "s_self"))
-        r1 = relabel.select(F.col("old").alias("c1"), F.col("new").alias("x"))
-        r2 = relabel.select(F.col("old").alias("c2"), F.col("new").alias("y"))
-        renamed = (
-            pairs.join(F.broadcast(r1), "c1", "left").join(F.broadcast(r2), "c2", "left")
-            .select(F.coalesce("x", "c1").alias("x"), F.coalesce("y", "c2").alias("y"), "s")
-            .where(F.col("x") != F.col("y"))
-        )
-        new_pairs = renamed.groupBy(F.least("x", "y").alias("c1"), F.greatest("x", "y").alias("c2")).agg(F.sum("s").alias("s"))
-        current = materialize(
-            new_clusters.select(*state("c", F.col("cid"), null_s, F.col("size"), F.col("s_self"), null_d))
-            .unionByName(new_pairs.select(*state("p", F.col("c1"), F.col("c2"), F.lit(None), F.col("s"), null_d)))
-            .unionByName(merged.select(*state("m", F.col("left_term"), F.col("right_term"), F.col("size"), F.lit(None), F.col("h")))),
-            "ward-round",
-        )
-        h.unpersist()
-        merged.unpersist()
-        rounds.append(current.where(F.col("kind") == "m"))
+    try:
+        while current.where("kind = 'c'").count() > 1:
+            current.createOrReplaceTempView(names["state"])
+            heights = spark.sql(WARD_HEIGHTS_SQL.format(**names)).cache()
+            heights.createOrReplaceTempView(names["heights"])
+            merged = materialize(spark.sql(WARD_MERGES_SQL.format(**names)), "ward-merges", files=1)
+            merged.createOrReplaceTempView(names["merged"])
+            current = materialize(spark.sql(WARD_NEXT_SQL.format(**names)), "ward-round", files=1)
+            heights.unpersist()
+            rounds.append(current.where("kind = 'm'"))
+    finally:
+        for name in names.values():
+            spark.catalog.dropTempView(name)
     if not rounds:
         return spark.createDataFrame([], "step long, left_term string, right_term string, height double, size long")
     merges = rounds[0]
     for r in rounds[1:]:
         merges = merges.unionByName(r)
-    merges = merges.select(F.col("a").alias("left_term"), F.col("b").alias("right_term"), F.col("h").alias("height"), "size")
+    merges = merges.selectExpr("a AS left_term", "b AS right_term", "h AS height", "size")
     ordered = with_position(merges, [F.col("height").asc(), F.col("left_term").asc(), F.col("right_term").asc()], "step")
     return ordered.select("step", "left_term", "right_term", "height", "size")
 

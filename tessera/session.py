@@ -78,14 +78,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, files: int | None = None):
     """Write ``df`` as Parquet below the work folder and read it back.
 
     Iterative jobs use this to cut lineage each round. Unlike an RDD
     checkpoint, a written table carries real size statistics, so the planner's
-    estimates do not compound from round to round.
+    estimates do not compound from round to round. ``files`` caps the number
+    of part files, for tables whose size is bounded by a small key set.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    df.write.parquet(path)
+    (df.coalesce(files) if files else df).write.parquet(path)
     return spark.read.parquet(path)
