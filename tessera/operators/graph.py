@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shuffle_partitions
+from tessera.session import materialize, shuffle_partitions
 
 LINK_SPAN = r"(?s)\[\[(.*?)\]\]"
 STOP_PHRASES = ("[[", "Incertae sedis", "Incertae Sedis")
@@ -117,9 +117,10 @@ def rank_inputs(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Nodes with ``:`` in their name take no part, neither sending nor
     receiving, but links to them still count in the sender's out-degree.
-    Link targets that are not nodes of the graph join with score 0.
+    Link targets that are not nodes of the graph join with score 0. The
+    graph is written out once, as both outputs read it several times.
     """
-    senders = graph.where(~F.col("node").contains(":"))
+    senders = materialize(graph.where(~F.col("node").contains(":")), "rank-graph")
     edges = weighted_edges(senders, src="node").where(~F.col("dst").contains(":"))
     edges = edges.select("src", "dst", "weight")
     link_only = (
@@ -168,7 +169,7 @@ def page_rank(
     scores are written to ``state_dir/round=NN`` and read back, which saves
     the state for a restart and cuts the plan's lineage."""
     pinned = pin_edges(edges)
-    current = scores
+    current = materialize(scores, "rank-start")
     for k in range(first_round, first_round + rounds):
         path = f"{state_dir}/round={k:02d}"
         rank_step(current, pinned, damping, base).write.parquet(path)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.porter2 import stem as porter2_stem
 from tessera.functions.stopwords import CORPUS_JUNK_WORDS, SNOWBALL_ENGLISH
+from tessera.session import materialize
 
 ASCII_PUNCTUATION = r"[!-/:-@\[-`{-~]"
 ASCII_DIGITS = r"[0-9]"
@@ -103,6 +104,9 @@ def doc_term_matrix(docs: DataFrame, stem: bool = True, min_len: int = MIN_TERM_
     points (after stemming) are dropped."""
     counts = token_counts(docs, text)
     if stem:
+        # Written once: the vocabulary and the join both read the raw counts,
+        # and the text cleaning is the expensive part of producing them.
+        counts = materialize(counts, "raw-token-counts")
         vocabulary = counts.select("token").distinct().withColumn("term", stem_word(F.col("token")))
         counts = counts.join(vocabulary, "token").groupBy("doc_id", "term").agg(F.sum("n").alias("n"))
     else:

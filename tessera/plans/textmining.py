@@ -63,12 +63,20 @@ def persist_term_matrix(spark: SparkSession, docs: DataFrame, path: str) -> int:
     return docs.count()
 
 
+def build_term_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Build and persist the matrix of the corpus in ``data_dir``; later term
+    queries in this session read this table instead of rebuilding it."""
+    key = (spark.sparkContext.applicationId, table_path(data_dir, "corpus_files"))
+    path = fresh_path(spark, "doc_term_matrix")
+    _MATRICES[key] = (path, persist_term_matrix(spark, _documents(spark, data_dir), path))
+    return spark.read.parquet(path), _MATRICES[key][1]
+
+
 def term_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """(persisted matrix, number of documents) for the corpus in ``data_dir``."""
+    """(persisted matrix, number of documents), built on first use."""
     key = (spark.sparkContext.applicationId, table_path(data_dir, "corpus_files"))
     if key not in _MATRICES:
-        path = fresh_path(spark, "doc_term_matrix")
-        _MATRICES[key] = (path, persist_term_matrix(spark, _documents(spark, data_dir), path))
+        return build_term_matrix(spark, data_dir)
     path, n_docs = _MATRICES[key]
     return spark.read.parquet(path), n_docs
 
@@ -84,8 +92,8 @@ def corpus_stem(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persisted sparse document-term matrix."""
-    return term_matrix(spark, data_dir)[0]
+    """Build and persist the sparse document-term matrix."""
+    return build_term_matrix(spark, data_dir)[0]
 
 
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
