@@ -42,14 +42,20 @@ def gram_matrix(dtm: DataFrame, index: DataFrame, p: int) -> DataFrame:
     cells = dtm.join(F.broadcast(index), "term").select("doc_id", "idx", "n")
     per_doc = cells.groupBy("doc_id").agg(F.collect_list(F.struct("idx", "n")).alias("v"))
 
+    # Documents per dense block, so a block holds about two million cells.
+    block = max(1, 2_000_000 // max(p, 1))
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gram = np.zeros((p, p))
         for pdf in batches:
-            x = np.zeros((len(pdf), p))
-            for r, entries in enumerate(pdf["v"]):
-                for e in entries:
-                    x[r, e["idx"]] = e["n"]
-            gram += x.T @ x
+            vectors = pdf["v"].tolist()
+            for start in range(0, len(vectors), block):
+                chunk = vectors[start : start + block]
+                x = np.zeros((len(chunk), p))
+                for r, entries in enumerate(chunk):
+                    for e in entries:
+                        x[r, e["idx"]] = e["n"]
+                gram += x.T @ x
         ii, jj = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
         yield pd.DataFrame({"i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"), "g": gram.ravel()})
 
