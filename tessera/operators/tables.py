@@ -29,6 +29,11 @@ def group_min_max(df: DataFrame, by: str, col: str) -> DataFrame:
     return df.groupBy(by).agg(F.max(col).alias(f"max_{col}"), F.min(col).alias(f"min_{col}"))
 
 
+def column_mean(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Plain mean of ``col`` (nulls skipped), overall or per group."""
+    return df.groupBy(*by).agg(F.avg(F.col(col).cast("double")).alias(f"mean_{col}"))
+
+
 def summarize_columns(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Profile of numeric columns: min, quartiles, median, mean, max, nulls.
 

@@ -34,10 +34,31 @@ _NOT_WORD_AFTER = r"(?![\p{L}\p{N}_])"
 MIN_TERM_LENGTH = 3
 
 
+def _trie_pattern(words: Iterable[str]) -> str:
+    """An alternation of ``words`` folded into a prefix tree, so the regex
+    engine rejects most positions after a character or two."""
+    trie: dict = {}
+    for word in words:
+        node = trie
+        for ch in word:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def build(node: dict) -> str:
+        branches = [re.escape(ch) + build(child) for ch, child in sorted(node.items()) if ch]
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        if "" in node:
+            return body + "?" if len(branches) == 1 and len(body) == 1 else f"(?:{body})?"
+        return body
+
+    return build(trie)
+
+
 def whole_words_pattern(words: Iterable[str]) -> str:
     """Regex matching any of ``words`` as a whole word."""
-    alternatives = "|".join(re.escape(w) for w in sorted(set(words), key=lambda w: (-len(w), w)))
-    return f"{_NOT_WORD_BEFORE}(?:{alternatives}){_NOT_WORD_AFTER}"
+    return f"{_NOT_WORD_BEFORE}(?:{_trie_pattern(set(words))}){_NOT_WORD_AFTER}"
 
 
 def remove_punctuation(text: Column) -> Column:
@@ -114,6 +135,15 @@ def doc_term_matrix(docs: DataFrame, stem: bool = True, min_len: int = MIN_TERM_
     return counts.where(F.length("term") >= min_len).select("doc_id", "term", F.col("n").cast("long").alias("n"))
 
 
+def dense_matrix(dtm: DataFrame, docs: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """One row per document and one column per term of ``terms`` (in that
+    order), counts with zeros filled in. ``terms`` fixes the columns, so the
+    width is known before the pivot and never follows the data."""
+    kept = dtm.where(F.col("term").isin(list(terms)))
+    wide = kept.groupBy("doc_id").pivot("term", list(terms)).agg(F.sum("n"))
+    return docs.select("doc_id").join(wide, "doc_id", "left").fillna(0, list(terms)).select("doc_id", *terms)
+
+
 def term_postings(dtm: DataFrame) -> DataFrame:
     """Per term: documents containing it and its sorted ``(doc_id, n)`` postings."""
     return dtm.groupBy("term").agg(

@@ -185,6 +185,15 @@ def load_rank_state(lines: DataFrame, bad_score: float = 0.5) -> DataFrame:
     return lines.where(ok).select("line_id", node.alias("node"), score.alias("score"), links.alias("links"))
 
 
+def read_graph(spark: SparkSession, path: str, bad_score: float = 0.5) -> DataFrame:
+    """Read ``node TAB score: links`` text files (as written by ``write_graph``
+    or a ranking round) into ``(line_id, node, score, links)`` rows."""
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
+    )
+    return load_rank_state(lines, bad_score)
+
+
 def _state_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "rank_state_lines")
 

@@ -15,6 +15,7 @@ from tessera.functions.stopwords import CORPUS_JUNK_WORDS, SNOWBALL_ENGLISH
 from tessera.operators import clustering as cl
 from tessera.operators import text as tx
 from tessera.session import fresh_path, materialize
+from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import load_table, table_path
 
 DENSE_SPARSITY = 0.1
@@ -206,3 +207,18 @@ def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """First two principal components of the distance rows, with k-means labels."""
     features, labels = _kmeans(spark, data_dir)
     return cl.principal_projection(features).join(labels, "term").select("term", "cluster", "pc1", "pc2")
+
+
+def dtm_dense_csv_job(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+    """Export the dense matrix over the terms kept at sparsity 0.15 (one row
+    per document, zeros filled in) as CSV, and read it back."""
+    dtm, stats, n_docs = _stats(spark, data_dir)
+    kept = tx.dense_terms(stats, n_docs, CLUSTER_SPARSITY).select("term")
+    terms = sorted(r.term for r in kept.collect())
+    write_csv(tx.dense_matrix(dtm, _documents(spark, data_dir), terms), output_path)
+    return read_csv(spark, output_path)
+
+
+def dtm_dense_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense document-term matrix of the pruned terms, saved as CSV."""
+    return dtm_dense_csv_job(spark, data_dir, fresh_path(spark, "dtm_dense_csv"))

@@ -116,3 +116,10 @@ def test_report_is_ranked_and_scaled(spark, data_root):
     got = sorted((r["rank"], r.node, r.score) for r in rep.collect())
     assert [(k, n) for k, n, _ in got] == [(1, "c"), (2, "a"), (3, "b")]
     assert math.isclose(got[0][2], 5.0 * 0.0068)
+
+
+def test_graph_text_round_trip(spark, tmp_path):
+    out = str(tmp_path / "graph")
+    plans.write_graph(_toy(spark), out)
+    back = sorted((r.node, r.score, r.links) for r in plans.read_graph(spark, out).collect())
+    assert back == [("A", 1.0, ["B", "C"]), ("B", 1.0, ["C"]), ("C", 1.0, ["A", "D"]), ("D", 1.0, [])]

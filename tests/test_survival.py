@@ -88,3 +88,24 @@ def test_risk_never_rises(spark, data_root):
         if key in prev:
             assert r.n_risk <= prev[key][0] and r.surv <= prev[key][1] + 1e-15
         prev[key] = (r.n_risk, r.surv)
+
+
+def test_approximate_quartiles_are_observed_and_close_in_rank(spark, data_root):
+    import os
+
+    from tessera.plans import survival as plans
+
+    data_dir = os.path.join(data_root, "odd")
+    obs = spark.read.parquet(os.path.join(data_dir, "survival_obs.parquet")).dropDuplicates(["obs_id"])
+    times = {}
+    for r in obs.where("time IS NOT NULL").select("study", "time").collect():
+        times.setdefault(r.study, []).append(r.time)
+    for r in plans.survival_time_quartiles_approx(spark, data_dir).collect():
+        values = sorted(times[r.study])
+        m = len(values)
+        assert r.q1 <= r.median <= r.q3
+        for q, p in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+            assert q in values
+            lo = sum(v < q for v in values)
+            hi = sum(v <= q for v in values)
+            assert lo - 0.01 * m <= p * m <= hi + 0.01 * m

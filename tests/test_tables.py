@@ -65,3 +65,9 @@ def test_csv_round_trip_keeps_text(spark):
     back = load_college_csv(spark, folder)
     assert dict(back.dtypes) == {"row_no": "bigint", "name": "string", "private": "string", "apps": "int", "s_f_ratio": "double"}
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_column_mean_skips_nulls(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", None), ("b", 4.0), ("b", 6.0)], "g string, time double")
+    assert tables.column_mean(df, "time").first()[0] == 11 / 3
+    assert sorted(map(tuple, tables.column_mean(df, "time", ["g"]).collect())) == [("a", 1.0), ("b", 5.0)]

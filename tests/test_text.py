@@ -65,3 +65,10 @@ def test_term_totals_equal_token_counts(spark, data_root):
     tokens = stemmed.select(F.explode(F.split("text", " ")).alias("t")).where(F.length("t") >= 3).count()
     total = tx.doc_term_matrix(corpus).agg(F.sum("n")).first()[0]
     assert total == tokens
+
+
+def test_dense_export_fills_zeros(spark):
+    d = docs(spark, ["heaven heaven arm", "heaven contract", "contract contract contract ox", ""])
+    dense = tx.dense_matrix(tx.doc_term_matrix(d), d, ["arm", "contract", "heaven"])
+    assert sorted(map(tuple, dense.collect())) == [
+        ("d0", 1, 0, 2), ("d1", 0, 1, 1), ("d2", 0, 3, 0), ("d3", 0, 0, 0)]
