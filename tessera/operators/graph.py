@@ -13,6 +13,8 @@ never change between rounds and there is no convergence test.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -148,11 +150,22 @@ def rank_step(scores: DataFrame, edges: DataFrame, damping: float = DAMPING, bas
     return total.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("share")).alias("score"))
 
 
-def pin_edges(edges: DataFrame) -> DataFrame:
-    """Hash-partition the edges by source once and checkpoint them, so every
-    round joins against them without moving them again."""
-    n = shuffle_partitions(edges.sparkSession)
-    return edges.repartition(n, "src").checkpoint(eager=True)
+def bucketed(df: DataFrame, key: str, path: str, buckets: int, one_file_per_bucket: bool = False) -> DataFrame:
+    """Write ``df`` at ``path`` as a table bucketed and sorted by ``key`` and
+    read it back. Two such tables with the same bucket count join bucket to
+    bucket, with no shuffle of either side. ``one_file_per_bucket`` shuffles
+    first so each bucket is one sorted file (worth it for a table read many
+    times)."""
+    spark = df.sparkSession
+    table = f"tessera_{uuid.uuid4().hex[:16]}"
+    (
+        (df.repartition(buckets, key) if one_file_per_bucket else df)
+        .write.bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return spark.table(table)
 
 
 def page_rank(
@@ -165,13 +178,17 @@ def page_rank(
     damping: float = DAMPING,
     base: float = BASE,
 ) -> DataFrame:
-    """Run ``rounds`` rounds, numbered from ``first_round``. Each round's
-    scores are written to ``state_dir/round=NN`` and read back, which saves
-    the state for a restart and cuts the plan's lineage."""
-    pinned = pin_edges(edges)
-    current = materialize(scores, "rank-start")
+    """Run ``rounds`` rounds, numbered from ``first_round``.
+
+    The edges and each round's scores are written below ``state_dir`` as
+    tables bucketed by node, so every round joins scores to edges bucket to
+    bucket and shuffles only the partially aggregated shares. The written
+    rounds (``round=NN``, the start as round ``first_round - 1``) are the
+    saved state for a restart and cut the plan's lineage.
+    """
+    n = shuffle_partitions(spark)
+    pinned = bucketed(edges, "src", f"{state_dir}/edges", n, one_file_per_bucket=True)
+    current = bucketed(scores, "node", f"{state_dir}/round={first_round - 1:02d}", n)
     for k in range(first_round, first_round + rounds):
-        path = f"{state_dir}/round={k:02d}"
-        rank_step(current, pinned, damping, base).write.parquet(path)
-        current = spark.read.parquet(path)
+        current = bucketed(rank_step(current, pinned, damping, base), "node", f"{state_dir}/round={k:02d}", n)
     return current

@@ -48,7 +48,8 @@ def test_rank_rounds_of_small_graph(spark, tmp_path):
     twenty = {r.node: r.score for r in g.page_rank(spark, scores, edges, 20, str(tmp_path / "rounds")).collect()}
     for node, value in {"A": 0.053804538, "B": 0.042902261, "C": 0.079415448, "D": 0.053804538}.items():
         assert math.isclose(twenty[node], value, rel_tol=1e-8)
-    assert len(os.listdir(tmp_path / "rounds")) == 20
+    saved = set(os.listdir(tmp_path / "rounds"))
+    assert {f"round={k:02d}" for k in range(21)} | {"edges"} == saved
 
 
 def _brute_rank(nodes, rounds):
