@@ -91,6 +91,30 @@ SELECT study, time, hazard FROM (
     FROM ({_risk_sql('study', 'cohort = 1')})) WHERE n_event > 0
 """
 
+KM_MEDIAN_SQL = f"""
+WITH c AS ({_STRATIFIED}),
+long AS (
+    SELECT study, cohort, time, 'surv' AS curve, surv AS value FROM c
+    UNION ALL SELECT study, cohort, time, 'lower', lower FROM c
+    UNION ALL SELECT study, cohort, time, 'upper', upper FROM c),
+low AS (SELECT * FROM long WHERE value IS NOT NULL AND value < 0.5 + {sv.MEDIAN_TOLERANCE}),
+f AS (SELECT study, cohort, curve, min(time) AS t1, arg_min(value, time) AS v1 FROM low GROUP BY study, cohort, curve),
+nxt AS (
+    SELECT l.study, l.cohort, l.curve, min(l.time) AS t2 FROM low l JOIN f USING (study, cohort, curve)
+    WHERE l.time > f.t1 AND l.value < f.v1 GROUP BY l.study, l.cohort, l.curve),
+m AS (
+    SELECT f.study, f.cohort, f.curve,
+           CASE WHEN abs(f.v1 - 0.5) < {sv.MEDIAN_TOLERANCE} AND nxt.t2 IS NOT NULL THEN (f.t1 + nxt.t2) / 2 ELSE f.t1 END AS m
+    FROM f LEFT JOIN nxt USING (study, cohort, curve)),
+sizes AS (SELECT study, cohort, max(n_risk) AS n, sum(n_event) AS events FROM c GROUP BY study, cohort)
+SELECT s.study, s.cohort, CAST(s.n AS BIGINT) AS n, CAST(s.events AS BIGINT) AS events,
+       max(CASE WHEN m.curve = 'surv' THEN m.m END) AS median,
+       max(CASE WHEN m.curve = 'lower' THEN m.m END) AS lower,
+       max(CASE WHEN m.curve = 'upper' THEN m.m END) AS upper
+FROM sizes s LEFT JOIN m USING (study, cohort)
+GROUP BY s.study, s.cohort, s.n, s.events
+"""
+
 SURVIVAL_TIME_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT study, '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min,
        CAST(quantile_cont({c}, 0.25) AS DOUBLE) AS q1, CAST(quantile_cont({c}, 0.5) AS DOUBLE) AS median,

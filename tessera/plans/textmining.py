@@ -50,6 +50,16 @@ FROM (SELECT file_path AS doc_id,
       FROM corpus_files)
 """
 
+# The matrix without stemming: the cleaned text split on single spaces, terms
+# of at least three characters. Stemming has no SQL form, so this states
+# everything around it.
+UNSTEMMED_TERM_COUNTS_SQL = f"""
+SELECT doc_id, term, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT doc_id, unnest(string_split(text, ' ')) AS term FROM ({CORPUS_CLEAN_SQL}))
+WHERE length(term) >= {tx.MIN_TERM_LENGTH}
+GROUP BY doc_id, term
+"""
+
 _MATRICES: dict[tuple[str, str], tuple[str, int]] = {}
 
 
