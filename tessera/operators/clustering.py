@@ -148,8 +148,9 @@ def ward_linkage(spark: SparkSession, dist: DataFrame, terms: DataFrame) -> Data
     tag = uuid.uuid4().hex[:12]
     names = {"state": f"ward_state_{tag}", "heights": f"ward_heights_{tag}", "merged": f"ward_merged_{tag}"}
     rounds = []
+    remaining = current.where("kind = 'c'").count()
     try:
-        while current.where("kind = 'c'").count() > 1:
+        while remaining > 1:
             current.createOrReplaceTempView(names["state"])
             heights = spark.sql(WARD_HEIGHTS_SQL.format(**names)).cache()
             heights.createOrReplaceTempView(names["heights"])
@@ -158,6 +159,10 @@ def ward_linkage(spark: SparkSession, dist: DataFrame, terms: DataFrame) -> Data
             current = materialize(spark.sql(WARD_NEXT_SQL.format(**names)), "ward-round", files=1)
             heights.unpersist()
             rounds.append(current.where("kind = 'm'"))
+            left = current.where("kind = 'c'").count()
+            if left >= remaining:
+                raise ValueError("no mutual nearest clusters: every pair of terms needs a distance")
+            remaining = left
     finally:
         for name in names.values():
             spark.catalog.dropTempView(name)

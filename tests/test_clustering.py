@@ -74,3 +74,12 @@ def test_kmeans_is_a_local_optimum_and_pca_orders_variance(spark):
         assert np.sum((x[t] - means[c]) ** 2) <= np.sum((x[t] - means[1 - c]) ** 2) + 1e-9
     pcs = cl.principal_projection(feats).collect()
     assert np.var([r.pc1 for r in pcs]) >= np.var([r.pc2 for r in pcs])
+
+
+def test_ward_rejects_missing_distances(spark):
+    import pytest
+
+    terms = spark.createDataFrame([("a",), ("b",), ("c",)], "term string")
+    dist = spark.createDataFrame([("a", "b", 1.0)], "a string, b string, dist double")
+    with pytest.raises(ValueError):
+        cl.ward_linkage(spark, dist, terms)
