@@ -58,6 +58,7 @@ def test_submatrix_of_four_by_four(spark):
 
 
 def test_csv_round_trip_keeps_text(spark):
+    # Made-up sheet rows for the test: quotes, commas, padding, missing values, non-ASCII.
     rows = [(1, 'A "quoted", name ', " Yes", 10, 1.5), (2, None, "NO", None, None), (3, "Ünïcode", "Y", 7, 2.0)]
     df = spark.createDataFrame(rows, "row_no long, name string, private string, apps int, s_f_ratio double")
     folder = tempfile.mkdtemp(prefix="csv-") + "/out"

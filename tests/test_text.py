@@ -36,6 +36,7 @@ def test_porter2_examples():
 
 
 def test_small_matrix(spark):
+    # Made-up three-document corpus for the test.
     d = docs(spark, ["heaven heaven arm", "heaven contract", "contract contract contract ox"])
     dtm = tx.doc_term_matrix(d).cache()
     assert sorted((r.doc_id, r.term, r.n) for r in dtm.collect()) == [
