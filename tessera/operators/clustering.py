@@ -132,9 +132,11 @@ def ward_linkage(spark: SparkSession, dist: DataFrame, terms: DataFrame) -> Data
     reducible, so these merges are those of the one-at-a-time algorithm;
     the merges are numbered by height at the end.
 
-    Each round is one SQL statement over the previous round's table, which
-    holds the clusters (``kind = 'c'``: id = smallest term, size, S_AA), the
-    cluster pairs (``'p'``: S_AB) and the merges of that round (``'m'``).
+    Each round is three SQL statements over the previous round's written
+    table, which holds the clusters (``kind = 'c'``: id = smallest term, size,
+    S_AA), the cluster pairs (``'p'``: S_AB) and the merges of that round
+    (``'m'``). The round's merges are written as their own small table before
+    the next state is built from them.
     """
     first = terms.selectExpr(
         "'c' AS kind", "term AS a", "CAST(NULL AS STRING) AS b", "CAST(1 AS BIGINT) AS size",
