@@ -47,6 +47,16 @@ SELECT ip, hits FROM ({CLIENT_HIT_COUNTS_SQL}) WHERE hits >= {HEAVY_HITS}
 """
 
 
+# The collection day closes the log file name: access.log.YYYY-MM-DD.
+FILE_DAY = r"([0-9]{4}-[0-9]{2}-[0-9]{2})$"
+
+CLIENT_HITS_BY_DAY_SQL = f"""
+SELECT ip, CAST(regexp_extract(log_file, '{FILE_DAY}', 1) AS DATE) AS day, CAST(count(*) AS BIGINT) AS hits
+FROM ({_PHYSICAL_IPS}) WHERE ip <> '' AND regexp_extract(log_file, '{FILE_DAY}', 1) <> ''
+GROUP BY ip, day
+"""
+
+
 def _access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "access_lines").select("log_file", "byte_offset", "line")
 
@@ -61,6 +71,15 @@ def client_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.count_by_key(logs.client_ips(_access_lines(spark, data_dir)))
 
 
+def client_hits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per client address and collection day (the day in the log file's
+    name); files without a day in their name are left out."""
+    ips = logs.client_ips(_access_lines(spark, data_dir))
+    day = F.regexp_extract("log_file", FILE_DAY, 1)
+    dated = ips.where(day != "").select("ip", day.cast("date").alias("day"))
+    return dated.groupBy("ip", "day").agg(F.count(F.lit(1)).alias("hits"))
+
+
 def _read_ip_hits(spark: SparkSession, path: str) -> DataFrame:
     parts = F.split(F.col("line"), "\t")
     return read_lines(spark, path).select(
