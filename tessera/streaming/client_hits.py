@@ -6,8 +6,10 @@ folder, so a restarted query resumes from the last committed batch and
 neither loses nor double-counts lines. There is no time window, and no row
 is dropped for lateness.
 
-After every micro-batch the addresses at or above the threshold are
-published as a Parquet snapshot under ``published/batch=NNNNNN/attempt=ID``.
+The query runs in update mode, so a micro-batch carries only the addresses
+whose count changed. After every micro-batch the addresses at or above the
+threshold are published as a Parquet snapshot under
+``published/batch=NNNNNN/attempt=ID``.
 A replayed batch writes a new attempt rather than touching an old one; the
 reader takes the newest batch that has a complete attempt.
 """
@@ -76,11 +78,21 @@ def start_client_hits_stream(
     published = f"{state_dir}/published"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # The batch holds only the addresses whose count changed. Counts only
+        # grow, so the new snapshot is the last one with those rows replaced;
+        # replaying a batch over its own snapshot gives the same result.
         target = f"{published}/batch={batch_id:09d}/attempt={uuid.uuid4().hex[:12]}"
-        batch.where(F.col("hits") >= threshold).write.parquet(target)
+        session = batch.sparkSession
+        changed = batch.select("ip", "hits")
+        fresh = changed.where(F.col("hits") >= threshold)
+        previous = latest_snapshot_path(session, published)
+        if previous is not None:
+            kept = session.read.parquet(previous).join(changed.select("ip"), "ip", "left_anti")
+            fresh = kept.unionByName(fresh)
+        fresh.write.parquet(target)
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .foreachBatch(publish)
     )
