@@ -44,3 +44,20 @@ def test_expansion_is_independent_of_block_size(spark):
     big = ranges.expand_range(valid, F.lit(0).cast("long"), keep=("bound_id",))
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect()))
     assert small.count() == 1002
+
+
+def test_invalid_lines_are_quarantined(spark, data_root, tmp_path):
+    import os
+
+    from tessera.plans import ranges as plans
+
+    data_dir = os.path.join(data_root, "odd")
+    out = str(tmp_path / "folded")
+    folded = {r.job_key: r.value for r in plans.range_jobs_folded_job(spark, data_dir, out).collect()}
+    assert set(folded) <= {"50", "1000000"}
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    source = spark.read.parquet(os.path.join(data_dir, "range_bounds.parquet"))
+    valid, invalid = ranges.split_requests(source)
+    assert quarantined.count() == invalid.count() > 0
+    assert valid.count() + invalid.count() == source.count()
+    assert sorted(os.listdir(out)) == ["factorial", "leibniz", "quarantine"]

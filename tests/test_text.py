@@ -73,3 +73,17 @@ def test_dense_export_fills_zeros(spark):
     dense = tx.dense_matrix(tx.doc_term_matrix(d), d, ["arm", "contract", "heaven"])
     assert sorted(map(tuple, dense.collect())) == [
         ("d0", 1, 0, 2), ("d1", 0, 1, 1), ("d2", 0, 3, 0), ("d3", 0, 0, 0)]
+
+
+def test_corpus_folder_keeps_empty_files(spark, tmp_path):
+    from tessera.sources.corpus import read_corpus
+
+    # Made-up files for the test: a two-line file, an empty one, a name with a space.
+    (tmp_path / "texts" / "a").mkdir(parents=True)
+    (tmp_path / "texts" / "b").mkdir(parents=True)
+    (tmp_path / "texts" / "a" / "x.txt").write_text("hello world\nline two", encoding="utf-8")
+    (tmp_path / "texts" / "b" / "empty.txt").write_text("", encoding="utf-8")
+    (tmp_path / "texts" / "b" / "sp ace.txt").write_text("café", encoding="utf-8")
+    got = sorted(map(tuple, read_corpus(spark, str(tmp_path)).collect()))
+    assert got == [("texts/a/x.txt", "hello world\nline two", 20), ("texts/b/empty.txt", "", 0),
+                   ("texts/b/sp ace.txt", "café", 4)]
