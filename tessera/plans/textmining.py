@@ -67,7 +67,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "corpus_files").select(F.col("file_path").alias("doc_id"), "text")
 
 
-def persist_term_matrix(spark: SparkSession, docs: DataFrame, path: str) -> int:
+def persist_term_matrix(docs: DataFrame, path: str) -> int:
     """Build the stemmed document-term matrix, write it to ``path`` and return
     the number of documents (empty ones included)."""
     tx.doc_term_matrix(docs).write.parquet(path)
@@ -79,7 +79,7 @@ def build_term_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, in
     queries in this session read this table instead of rebuilding it."""
     key = (spark.sparkContext.applicationId, table_path(data_dir, "corpus_files"))
     path = fresh_path(spark, "doc_term_matrix")
-    _MATRICES[key] = (path, persist_term_matrix(spark, _documents(spark, data_dir), path))
+    _MATRICES[key] = (path, persist_term_matrix(_documents(spark, data_dir), path))
     return spark.read.parquet(path), _MATRICES[key][1]
 
 
