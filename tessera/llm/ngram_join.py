@@ -282,6 +282,18 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
+def keep_one_each(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The first row of every group of similar texts in column ``text``, with all its columns.
+
+    Rows are told apart by their place in a written copy, so repeated and
+    missing ids do no harm. Texts without words all stay.
+    """
+    rows = materialize(df.withColumn("__row", F.monotonically_increasing_id()), "documents")
+    groups = similar_documents(rows.select(F.col("__row").alias("doc_id"), "text"), words, percent)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
+    return rows.join(first, "__row", "left_semi").drop("__row")
+
+
 def _tiles(blocks: DataFrame) -> DataFrame:
     """Into how many tiles of documents each block is split."""
     return blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("tiles"))

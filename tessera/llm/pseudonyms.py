@@ -148,31 +148,26 @@ def _phone(value: Column, key: str) -> Column:
     return F.concat(code, permute_characters(F.substring(value, F.length(code) + 1, F.length(value)), key))
 
 
-def pseudonymise(df: DataFrame, text: str, key: str) -> DataFrame:
-    """Replace the personal values in column ``text`` and count them in ``n_replaced``.
+def pseudonymous_text(text: str, key: str) -> Column:
+    """Column ``text`` with its personal values replaced; null and empty texts stay as they are.
 
     Covers e-mail addresses, phone numbers behind ``+``, card numbers with a
     valid check digit, IPv4 addresses, US social security numbers and dates.
-    Null and empty texts stay as they are, with 0 replaced. An existing column
-    ``n_replaced`` is overwritten; every other column is kept.
     """
     source = F.col(text)
-    values = F.regexp_extract_all(source, F.lit(VALUE), F.lit(0))
-    hidden = F.transform(values, lambda value: pseudonym(value, key))
+    hidden = F.transform(_values(source), lambda value: pseudonym(value, key))
     pieces = F.zip_with(
         F.split(source, VALUE, -1), hidden, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))
     )
-    marked = source.rlike("[0-9@]")
-    changed = F.size(F.filter(F.arrays_zip(values.alias("old"), hidden.alias("new")), lambda v: v["old"] != v["new"]))
-    return df.withColumns(
-        {
-            text: F.when(marked, F.array_join(pieces, "")).otherwise(source),
-            "n_replaced": F.when(marked, changed).otherwise(0),
-        }
-    )
+    return F.when(source.rlike("[0-9@]"), F.array_join(pieces, "")).otherwise(source)
+
+
+def _values(source: Column) -> Column:
+    return F.regexp_extract_all(source, F.lit(VALUE), F.lit(0))
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
-    """All documents with their personal values replaced by pseudonyms."""
+    """All documents with their personal values replaced, and how many values each one held."""
+    found = F.when(F.col("text").rlike("[0-9@]"), F.size(_values(F.col("text")))).otherwise(0)
     documents = load_table(spark, data_dir, "documents")
-    return pseudonymise(documents, "text", key).select("doc_id", "text", "n_replaced")
+    return documents.select("doc_id", pseudonymous_text("text", key).alias("text"), found.alias("n_values"))
