@@ -1,16 +1,17 @@
 """Near-duplicate documents by an exact Jaccard join on word n-grams.
 
 The join is a product of the document by n-gram incidence matrix with its own
-transpose: it counts the n-grams that two documents share. Three steps keep
-that product small without losing a link:
+transpose: it counts the n-grams that two documents share. Four steps keep that
+product small without losing a link:
 
 1. Documents with equal n-gram sets count as one.
 2. Two linked sets differ in few members, by a bound that follows from their
    sizes. Each set is cut into more parts than that, so linked sets have an
-   equal part that isn't empty. Documents that share a part, directly or
-   through others, form a block. A passage that unrelated documents quote fills
-   no whole part, so it doesn't tie them.
-3. The matrix product runs within blocks only, in tiles of documents and
+   equal part that isn't empty.
+3. Sets with an equal part are compared by a profile of 64 counts. Profiles of
+   linked sets can't differ by more than the bound either. Sets that pass,
+   directly or through others, form a block.
+4. The matrix product runs within blocks only, in tiles of documents and
    n-grams. Pairs whose count stays below the bound of their sizes are dropped.
 """
 
@@ -26,12 +27,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
+from tessera.llm.prefilter import maybe_among
 from tessera.llm.words import find_words, hash_spans, lower_ascii, mix, text_slices, window_hashes
 from tessera.session import materialize
 from tessera.sources.tables import load_table
 
 WORDS, PERCENT = 4, 85
 GROWTH = 1.4
+PROFILE = 64
 SEEDS = 6
 TILE_DOCS, TILE_NGRAMS = 1024, 8192
 BLOCK_DOCS = 2000
@@ -159,84 +162,123 @@ def _merge(group: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         group[:] = target[group]
 
 
-def _describe(words: int, percent: int):
-    """Per document: size and hash of its set, and the parts it shares with others.
+def _nodes(column: pa.Array, words: int) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Name of each text's n-gram set (none if it is empty), and the set."""
+    for members in ngram_sets(column, words):
+        yield int(mix(members).sum(dtype=np.uint64).view(np.int64)) if len(members) else None, members
 
-    Within a batch, a part is passed on by the first document that has it, and
-    the others are tied to that one here. So a part that very many documents
-    share costs one row a batch.
-    """
+
+def _describe(words: int):
+    """Per document: name, size and profile of its set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, seen, keys, owners = [], [], set(), [], []
-            for row, members in enumerate(ngram_sets(batch.column(2), words)):
-                node = int(mix(members).sum(dtype=np.uint64).view(np.int64)) if len(members) else None
+            nodes, sizes, profiles = [], [], []
+            for node, members in _nodes(batch.column(2), words):
                 nodes.append(node)
                 sizes.append(len(members))
-                if node is not None and node not in seen:
-                    seen.add(node)
-                    keys.append(set_parts(members, percent))
-                    owners.append(np.full(len(keys[-1]), row))
-            all_keys = np.concatenate(keys or [np.zeros(0, np.uint64)])
-            owner = np.concatenate(owners or [np.zeros(0, np.int64)])
-            distinct, first, inverse = np.unique(all_keys, return_index=True, return_inverse=True)
-            tie = owner != owner[first][inverse]
-            own = np.array([node or 0 for node in nodes], dtype=np.int64)
+                counts = np.bincount((members & np.uint64(PROFILE - 1)).astype(np.int64), minlength=PROFILE)
+                profiles.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+            columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(profiles, pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    batch.column(1),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(nodes, pa.int64()),
-                    _lists(owner[first], distinct.view(np.int64), len(nodes)),
-                    _lists(owner[tie], own[owner[first][inverse][tie]], len(nodes)),
-                ],
-                names=["doc_id", "version", "n_shingles", "node", "parts", "ties"],
+                [batch.column(0), batch.column(1), *columns], names=["doc_id", "version", "n_shingles", "node", "profile"]
             )
 
     return describe
 
 
-def _lists(rows: np.ndarray, values: np.ndarray, size: int) -> pa.Array:
-    """One list a row from (row, value) pairs, without repeats."""
-    order = np.lexsort((values, rows))
-    rows, values = rows[order], values[order]
-    new = np.ones(len(rows), dtype=bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
-    rows, values = rows[new], values[new]
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(size + 1)), pa.int32()), pa.array(values))
+def _cut(words: int, percent: int):
+    """The parts of every set, once for equal sets of a batch."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = {}
+            for node, members in _nodes(batch.column(0), words):
+                if node is not None and node not in parts:
+                    parts[node] = set_parts(members, percent)
+            nodes = np.repeat(np.array(list(parts), dtype=np.int64), [len(keys) for keys in parts.values()])
+            keys = np.concatenate([np.zeros(0, np.uint64), *parts.values()]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(keys)], names=["node", "part"])
 
+    return cut
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup the batches of a partition sorted by ``column``, so that none cuts a group.
+
+    Yields tables and where their groups start, with the end of the last one.
+    """
+    waiting: list[pa.RecordBatch] = []
+
+    def regrouped() -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(waiting).combine_chunks()
+        values = table[column].to_numpy()
+        return table, np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch[column].to_numpy()
+        last = int(np.searchsorted(values, values[-1]))
+        if last or waiting and waiting[-1][column][-1].as_py() != values[0]:
+            if last:
+                waiting.append(batch.slice(0, last))
+            yield regrouped()
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield regrouped()
+
+
+def _tie(percent: int):
+    """Pairs of sets with an equal part whose sizes and profiles allow a link."""
+
+    def allowed(sizes, profiles, left, right) -> np.ndarray:
+        total = sizes[left] + sizes[right]
+        apart = np.abs(profiles[left] - profiles[right]).sum(axis=-1, dtype=np.int64)
+        return np.maximum(apart, np.abs(sizes[left] - sizes[right])) * (100 + percent) <= total * (100 - percent)
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, "part"):
+            nodes, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
+            profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16)
+            ends = np.repeat(starts[1:], np.diff(starts))
+            left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            rows = np.arange(len(nodes))
+            for step in range(1, int(np.diff(starts).max())):
+                rows = rows[rows + step < ends[rows]]
+                for some in np.array_split(rows, len(rows) // 100_000 + 1):
+                    fits = some[allowed(sizes, profiles, some, some + step)]
+                    left.append(fits)
+                    right.append(fits + step)
+                if step % 64 == 0:
+                    left, right = _forest(left, right, len(nodes))
+            left, right = _forest(left, right, len(nodes))
+            yield _pairs(np.unique(np.stack([nodes[left[0]], nodes[right[0]]]), axis=1).T.tolist())
+
+    return tie
+
+
+def _forest(left: list[np.ndarray], right: list[np.ndarray], size: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Fewer pairs that join the same rows."""
+    group = np.arange(size)
+    _merge(group, np.concatenate(left), np.concatenate(right))
+    rows = np.flatnonzero(group != np.arange(size))
+    return [group[rows]], [rows]
 
-def _compare(words: int, percent: int):
-    """Links within each block of a partition that is sorted by block; a block may span batches."""
 
-    def links(block: pa.Table) -> list[tuple[int, int]]:
-        nodes = block["node"].to_numpy()
-        _, first = np.unique(nodes, return_index=True)
-        sets = list(ngram_sets(block["text"].combine_chunks().take(pa.array(first)), words))
-        nodes = nodes[first]
-        return [(int(nodes[i]), int(nodes[j])) for i, j in enumerate(link_sets(sets, percent)) if i != j]
+def _compare(words: int, percent: int):
+    """Links within each block of a partition that is sorted by block."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            block = batch["block"].to_numpy()
-            cuts = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(block) else np.zeros(0, np.int64)
-            if waiting and len(block) and waiting[-1]["block"][-1].as_py() == block[0]:
-                cuts = cuts[1:]
-                waiting.append(batch.slice(0, cuts[0] if len(cuts) else len(block)))
+        for table, starts in whole_groups(batches, "block"):
             found = []
-            if waiting and len(cuts):
-                found += links(pa.Table.from_batches(waiting))
-                waiting = []
-            for first, last in zip(cuts[:-1], cuts[1:]):
-                found += links(pa.Table.from_batches([batch.slice(first, last - first)]))
-            if len(cuts):
-                waiting = [batch.slice(cuts[-1])]
+            for start, end in zip(starts[:-1], starts[1:]):
+                nodes, first = np.unique(table["node"][start:end].to_numpy(), return_index=True)
+                texts = table["text"].combine_chunks().take(pa.array(start + first))
+                joined = link_sets(list(ngram_sets(texts, words)), percent)
+                found += [(int(nodes[i]), int(nodes[j])) for i, j in enumerate(joined) if i != j]
             yield _pairs(found)
-        if waiting:
-            yield _pairs(links(pa.Table.from_batches(waiting)))
 
     return compare
 
@@ -245,6 +287,34 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
+def _grouped(df: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row of ``df``: ``doc_id``, ``version`` (a hash of the text), ``n_shingles``, ``node`` and ``label``.
+
+    Rows with equal n-gram sets have the same ``node``, and rows that links
+    join have the same ``label``. Both are null for texts without words.
+    """
+    documents = df.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    kind = df.select("doc_id").schema[0].dataType.simpleString()
+    schema = f"doc_id {kind}, version bigint, n_shingles bigint, node bigint, profile binary"
+    described = materialize(documents.mapInArrow(_describe(words), schema), "ngram-sets")
+    one = F.min(F.struct("version", "doc_id")).alias("one")
+    nodes = described.where("node IS NOT NULL").groupBy("node", "n_shingles", "profile").agg(one)
+
+    parts = df.select("text").mapInArrow(_cut(words, percent), "node bigint, part bigint")
+    order = Window.partitionBy("part").orderBy("node")
+    beside = (F.lag("node").over(order) != F.col("node")) | (F.lead("node").over(order) != F.col("node"))
+    shared = parts.withColumn("shared", beside).where("shared").select("part", "node")
+    profiled = shared.join(nodes.select("node", "n_shingles", "profile"), "node").repartition("part")
+    ties = profiled.sortWithinPartitions("part").mapInArrow(_tie(percent), "a bigint, b bigint")
+    blocks = materialize(components(ties).withColumnRenamed("label", "block"), "blocks")
+
+    tiles = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("tiles"))
+    members = materialize(blocks.join(tiles, "block").join(nodes, "node").select("node", "one.*", "block", "tiles"), "members")
+    near = documents.where(maybe_among("version", members, "version"))
+    groups = components(_links(near, members, words, percent))
+    return described.drop("profile").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
 def similar_documents(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of ``df`` (``doc_id``, ``text``) joined by similarity of ``percent`` or more.
 
@@ -253,50 +323,30 @@ def similar_documents(df: DataFrame, words: int = 5, percent: int = 80) -> DataF
     words, or without text, link with nothing. Rows may repeat an id; each row
     counts as a document of its own.
     """
-    documents = df.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    schema = df.select("doc_id").schema[0].dataType.simpleString()
-    described = materialize(
-        documents.mapInArrow(
-            _describe(words, percent),
-            f"doc_id {schema}, version bigint, n_shingles bigint, node bigint, parts array<bigint>, ties array<bigint>",
-        ),
-        "ngram-sets",
-    )
-    parts = described.select("node", F.explode("parts").alias("part"))
-    beside = F.lag("node").over(Window.partitionBy("part").orderBy("node"))
-    ties = described.select(F.col("node").alias("a"), F.explode("ties").alias("b"))
-    candidates = parts.select(F.col("node").alias("a"), beside.alias("b")).where("a != b").union(ties)
-    blocks = components(candidates).withColumnRenamed("label", "block")
-
-    sample = described.groupBy("node").agg(F.min(F.struct("version", "doc_id")).alias("one"))
-    tiles = blocks.join(sample, "node").join(_tiles(blocks), "block").select("node", "one.*", "block", "tiles")
-    links = materialize(_links(documents, tiles, words, percent), "similar")
-    groups = components(links)
-
-    nodes = described.groupBy("node").agg(F.min("doc_id").alias("least")).where("node IS NOT NULL")
-    labelled = nodes.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    least = labelled.groupBy("label").agg(F.min("least").alias("component_id"))
-    found = labelled.join(least, "label").select("node", "component_id")
-    return described.join(found, "node", "left").select(
+    grouped = materialize(_grouped(df, words, percent), "grouped")
+    least = grouped.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(least, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def keep_one_each(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The first row of every group of similar texts in column ``text``, with all its columns.
+    """One row of every group of similar texts in column ``text``, with all its columns.
 
-    Rows are told apart by their place in a written copy, so repeated and
-    missing ids do no harm. Texts without words all stay.
+    The row with the smallest ``doc_id`` stays. Texts without words all stay.
     """
-    rows = materialize(df.withColumn("__row", F.monotonically_increasing_id()), "documents")
-    groups = similar_documents(rows.select(F.col("__row").alias("doc_id"), "text"), words, percent)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
-    return rows.join(first, "__row", "left_semi").drop("__row")
-
-
-def _tiles(blocks: DataFrame) -> DataFrame:
-    """Into how many tiles of documents each block is split."""
-    return blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("tiles"))
+    grouped = materialize(_grouped(df, words, percent), "grouped").where("label IS NOT NULL")
+    row = F.struct("doc_id", "version")
+    best = grouped.groupBy("label").agg(F.min(row).alias("best"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowded = materialize(
+        grouped.join(best, "label").select(F.col("doc_id").alias("__id"), F.col("version").alias("__version"), (row == F.col("best")).alias("__best")).distinct(),
+        "crowded",
+    )
+    rows = df.withColumn("__text", F.xxhash64("text")).withColumn("__near", maybe_among("__text", crowded, "__version"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__version"))
+    alone = rows.where("__near").join(crowded, same, "left_anti")
+    chosen = rows.where("__near").join(crowded.where("__best"), same, "left_semi").dropDuplicates(["doc_id", "__text"])
+    return rows.where("NOT __near").union(alone).union(chosen).select(df.columns)
 
 
 def _links(documents: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:

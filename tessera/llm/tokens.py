@@ -30,8 +30,10 @@ class BpeEncoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.broken = np.zeros(len(self._bytes), dtype=bool)
         for token, rank in ranks.items():
             self._bytes[rank] = len(token)
+            self.broken[rank] = "\ufffd" in token.decode(errors="replace")
         self._forget()
 
     def _forget(self) -> None:
