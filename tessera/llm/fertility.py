@@ -22,7 +22,8 @@ from tessera.sources.tables import load_table
 
 WINDOW = 8
 SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
-BAND = 4.0
+BAND = 2.5
+STEADY_WORDS = 800
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "chars_per_token_multi", "broken_share", "evenness")
 
@@ -117,7 +118,8 @@ def apply_bands(measured: DataFrame, band: float = BAND) -> DataFrame:
 
     Base rules: at least 20 words, and at most 30 % of them in repeated
     windows. A text that passes is kept if each measure lies within the middle
-    half of its language, widened by ``band`` times its width on both sides.
+    half of its language, widened by ``band`` times its width on both sides,
+    and more for texts under 800 words, whose measures scatter more.
     Texts without a language form a group of their own.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -125,9 +127,10 @@ def apply_bands(measured: DataFrame, band: float = BAND) -> DataFrame:
     middle = [F.percentile_approx(name, F.array(F.lit(0.25), F.lit(0.75)), 1000).alias(f"__{name}") for name in MEASURES]
     ranges = measured.where("NOT base_failed").groupBy(F.col("lang").alias("__lang")).agg(*middle)
     inside = F.lit(True)
+    scatter = F.greatest(F.lit(1.0), F.sqrt(STEADY_WORDS / F.greatest("n_words", F.lit(1))))
     for name in MEASURES:
         low, high = F.col(f"__{name}")[0], F.col(f"__{name}")[1]
-        room = band * F.greatest(high - low, F.lit(0.02))
+        room = band * F.greatest(high - low, F.lit(0.02)) * scatter
         inside = inside & F.col(name).between(low - room, high + room)
     judged = measured.join(ranges, F.col("lang").eqNullSafe(F.col("__lang")), "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).select(*measured.columns, "kept")
