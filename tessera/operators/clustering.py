@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from tessera.operators.ordering import with_position
 from tessera.session import materialize
 
+# KMeans stops by itself once no centre moves by more than rounding does.
+UNTIL_SETTLED = 2**31 - 1
+
 
 def term_index(spark: SparkSession, terms: DataFrame) -> DataFrame:
     """``(term, idx)`` with ``idx`` 0-based in byte order of the term."""
@@ -146,7 +149,7 @@ def ward_linkage(spark: SparkSession, dist: DataFrame, terms: DataFrame) -> Data
             "'p' AS kind", "a", "b", "CAST(NULL AS BIGINT) AS size", "CAST(dist AS DOUBLE) AS s", "CAST(NULL AS DOUBLE) AS h"
         )
     )
-    current = materialize(first, "ward-round", files=1)
+    current = materialize(first, "ward-round")
     tag = uuid.uuid4().hex[:12]
     names = {"state": f"ward_state_{tag}", "heights": f"ward_heights_{tag}", "merged": f"ward_merged_{tag}"}
     rounds = []
@@ -156,11 +159,11 @@ def ward_linkage(spark: SparkSession, dist: DataFrame, terms: DataFrame) -> Data
             current.createOrReplaceTempView(names["state"])
             heights = spark.sql(WARD_HEIGHTS_SQL.format(**names)).cache()
             heights.createOrReplaceTempView(names["heights"])
-            merged = materialize(spark.sql(WARD_MERGES_SQL.format(**names)), "ward-merges", files=1)
+            merged = materialize(spark.sql(WARD_MERGES_SQL.format(**names)), "ward-merges")
             merged.createOrReplaceTempView(names["merged"])
-            current = materialize(spark.sql(WARD_NEXT_SQL.format(**names)), "ward-round", files=1)
+            current = materialize(spark.sql(WARD_NEXT_SQL.format(**names)), "ward-round")
             heights.unpersist()
-            rounds.append(current.where("kind = 'm'"))
+            rounds.append(current.where("kind = 'm'").withColumn("round", F.lit(len(rounds))))
             left = current.where("kind = 'c'").count()
             if left >= remaining:
                 raise ValueError("no mutual nearest clusters: every pair of terms needs a distance")
@@ -173,8 +176,10 @@ def ward_linkage(spark: SparkSession, dist: DataFrame, terms: DataFrame) -> Data
     merges = rounds[0]
     for r in rounds[1:]:
         merges = merges.unionByName(r)
-    merges = merges.selectExpr("a AS left_term", "b AS right_term", "h AS height", "size")
-    ordered = with_position(merges, [F.col("height").asc(), F.col("left_term").asc(), F.col("right_term").asc()], "step")
+    merges = merges.selectExpr("a AS left_term", "b AS right_term", "h AS height", "size", "round")
+    # Equal heights can differ in their last digits; there, the earlier round comes first.
+    order = [F.round("height", 9).asc(), F.col("round").asc(), F.col("left_term").asc(), F.col("right_term").asc()]
+    ordered = with_position(merges, order, "step")
     return ordered.select("step", "left_term", "right_term", "height", "size")
 
 
@@ -220,16 +225,22 @@ def distance_rows(dist: DataFrame, index: DataFrame, p: int) -> DataFrame:
     return rows.select("term", array_to_vector(F.transform("cells", lambda c: c["dist"])).alias("features"))
 
 
-def kmeans_terms(features: DataFrame, k: int = 2, seed: int = 142, max_iter: int = 100) -> DataFrame:
+def kmeans_terms(features: DataFrame, k: int = 2, seed: int = 142) -> DataFrame:
     """k-means on the distance rows; iterates until the assignment stops
-    changing, so every term is nearest to its own cluster's mean."""
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster").fit(features)
+    changing, so every term is nearest to its own cluster's mean. Without
+    terms there are no clusters."""
+    if features.isEmpty():
+        return features.select("term", F.lit(0).alias("cluster"))
+    model = KMeans(k=k, seed=seed, maxIter=UNTIL_SETTLED, tol=1e-9, featuresCol="features", predictionCol="cluster").fit(features)
     return model.transform(features).select("term", F.col("cluster").cast("int").alias("cluster"))
 
 
 def principal_projection(features: DataFrame, k: int = 2) -> DataFrame:
     """Scores on the first ``k`` principal components of the standardised
-    features (constant columns contribute nothing)."""
+    features (constant columns contribute nothing). Fewer than ``k`` terms
+    have no spread to project, so they lie at 0."""
+    if features.limit(k).count() < k:
+        return features.select("term", *[F.lit(0.0).alias(f"pc{i + 1}") for i in range(k)])
     scaled = StandardScaler(withMean=True, withStd=True, inputCol="features", outputCol="z").fit(features).transform(features)
     projected = PCA(k=k, inputCol="z", outputCol="pc").fit(scaled).transform(scaled)
     arr = vector_to_array("pc")

@@ -3,7 +3,9 @@
 A window with an ``ORDER BY`` and no ``PARTITION BY`` moves every row into a
 single partition. ``with_position`` instead range-partitions the rows on the
 sort keys, numbers them inside each partition, and adds the row count of all
-earlier partitions. The offset table has one row per partition, so it is
+earlier partitions. The partitioned rows are written once and read for both
+steps, since the range boundaries come from a sample and could differ if they
+were drawn again. The offset table has one row per partition, so it is
 bounded by the partition count and safe to broadcast.
 """
 
@@ -14,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shuffle_partitions
+from tessera.session import materialize, shuffle_partitions
 
 _PID = "__part"
 _MID = "__mono"
@@ -40,6 +42,7 @@ def with_position(
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
+    ranged = materialize(ranged, "positions")
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     # and the row's place within the partition in the lower 33 bits.
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)

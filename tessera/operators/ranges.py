@@ -17,8 +17,6 @@ from tessera.session import shuffle_partitions
 FIRST_TOKEN = r"^[ \t\r\n\f]*([^ \t\r\n\f]+)"
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 BLOCK = 1 << 16
-# 171! exceeds the largest double, so every longer product is +Infinity too.
-FIRST_INFINITE_FACTORIAL = 171
 
 
 def parse_bound(line: Column) -> Column:
@@ -56,10 +54,8 @@ def expand_range(
 
 
 def factorial_terms(requests: DataFrame, keep=("bound_id",)) -> DataFrame:
-    """Integers 1..n per request; longer than 171 factors gives the same
-    +Infinity product, so the expansion stops there."""
-    end = F.least(F.col("n"), F.lit(FIRST_INFINITE_FACTORIAL))
-    return expand_range(requests, F.lit(1).cast("long"), end, keep=keep)
+    """Integers 1..n per request."""
+    return expand_range(requests, F.lit(1).cast("long"), keep=keep)
 
 
 def group_product(df: DataFrame, by, col: str = "i", name: str = "product") -> DataFrame:

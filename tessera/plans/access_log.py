@@ -96,7 +96,7 @@ def busiest_clients_strict_job(
     counts = logs.count_by_key(logs.client_ips(lines))
     kept = logs.sort_by_key(logs.frequent_keys(counts, threshold, inclusive=False))
     write_pairs(kept, output_path, "ip", "hits")
-    return _read_ip_hits(spark, output_path)
+    return logs.sort_by_key(_read_ip_hits(spark, output_path))
 
 
 def busiest_clients_strict(spark: SparkSession, data_dir: str) -> DataFrame:

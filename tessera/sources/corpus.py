@@ -2,38 +2,41 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
+from collections.abc import Iterator
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Scheme and authority of a file URI ("file:", "file://", "hdfs://host:port").
-_URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-
-
-def _path_part(uri: str) -> str:
-    return re.sub(_URI_PREFIX, "", uri)
+from tessera.session import shuffle_partitions
+from tessera.sources.files import open_store
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, text, n_chars)`` for every file below ``folder``.
 
     Each file is read whole (not split into lines) and named by its path
-    relative to ``folder``. Spark's file scan skips zero-byte files, so the
-    file names come from the relation's file index, which still lists them;
-    those files become documents with text ``''``. Only file names pass
-    through the driver, as they do when Spark lists any folder.
+    relative to ``folder``. Names that start with a dot or an underscore, which
+    Spark's own readers skip, and empty files count like any other. A task
+    lists the folder and others read the files, so nothing passes through the
+    driver.
     """
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    rows = texts.select(
-        F.regexp_replace(F.col("_metadata.file_path"), _URI_PREFIX, "").alias("key"), F.col("value").alias("text")
-    )
-    jvm = spark.sparkContext._jvm
-    root_path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    root = _path_part(fs.makeQualified(root_path).toUri().toString()).rstrip("/") + "/"
-    listing = [(_path_part(u), unquote(_path_part(u)[len(root):])) for u in texts.inputFiles()]
-    names = spark.createDataFrame(listing, "key string, doc_id string")
-    docs = names.join(rows, "key", "left").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                store, root = open_store(folder)
+                found = store.get_file_info(fs.FileSelector(root, recursive=True))
+                yield pd.DataFrame({"doc_id": [x.path[len(root) :].lstrip("/") for x in found if x.is_file]}, dtype=object)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = open_store(folder)
+        for batch in batches:
+            for name in batch["doc_id"]:
+                with store.open_input_stream(f"{root}/{name}") as file:
+                    yield pd.DataFrame({"doc_id": [name], "text": [file.read().decode("utf-8", "replace")]})
+
+    listed = spark.range(1, numPartitions=1).mapInPandas(names, "doc_id string")
+    docs = listed.repartition(shuffle_partitions(spark), "doc_id").mapInPandas(read, "doc_id string, text string")
     return docs.withColumn("n_chars", F.length("text").cast("long"))

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import duck_rows, rows_of
+from frame_rows import duck_rows, rows_of
 from tessera.plans import access_log, college, graph, matrix, ranges, survival, textmining
 
 CASES = [

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from frame_rows import rows_of
 from tessera.operators import logs
 from tessera.operators import survival as sv
 from tessera.operators import text as tx

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows, rows_of
+from frame_rows import duck_rows, rows_of
 from tessera.operators import text as tx
 from tessera.plans.textmining import UNSTEMMED_TERM_COUNTS_SQL
 
