@@ -36,7 +36,7 @@ WORDS, PERCENT = 4, 85
 GROWTH = 1.4
 PROFILE = 64
 SEEDS = 6
-TILE_DOCS, TILE_NGRAMS = 1024, 8192
+TILE_DOCS, TILE_NGRAMS = 512, 4096
 BLOCK_DOCS = 2000
 
 
@@ -251,7 +251,7 @@ def _tie(percent: int):
                     fits = some[allowed(sizes, profiles, some, some + step)]
                     left.append(fits)
                     right.append(fits + step)
-                if step % 64 == 0:
+                if step % 8 == 0:
                     left, right = _forest(left, right, len(nodes))
             left, right = _forest(left, right, len(nodes))
             yield _pairs(np.unique(np.stack([nodes[left[0]], nodes[right[0]]]), axis=1).T.tolist())

@@ -17,8 +17,8 @@ import tiktoken
 from tessera.llm.words import TextSlice, hash_spans
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLOTS = 1 << 21
-POOLED_IDS = 1 << 23
+SLOTS = 1 << 20
+POOLED_IDS = 1 << 22
 LONG_PIECE = 50_000
 
 
