@@ -19,12 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.sequences import open_store
 from tessera.llm.words import TextSlice, find_words, hash_spans, lower_ascii, mix, text_slices
 from tessera.session import fresh_path, materialize
+from tessera.sources.files import open_store
 from tessera.sources.tables import load_table
 
 FILES = 16
+PAIR_SLICE_BYTES = 16 << 20
 START, END = 1, 2
 WORD = np.dtype([("hash", "<u8"), ("count", "<i8"), ("share", "<f4"), ("back_off", "<f4")])
 PAIR = np.dtype([("hash", "<u8"), ("share", "<f4")])
@@ -60,10 +61,10 @@ def discounts(times: dict[int, int]) -> list[float]:
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct word pairs of each batch with their counts, in order of the first word."""
-    for batch in batches:
-        found = [(_before(tokens, bounds), tokens) for tokens, bounds in map(word_tokens, text_slices(batch.column(0)))]
-        first, second = (np.concatenate([part[i] for part in found] or [np.zeros(0, np.uint64)]) for i in (0, 1))
+    """Distinct word pairs of each slice of texts with their counts, in order of the first word."""
+    for texts in (texts for batch in batches for texts in text_slices(batch.column(0), PAIR_SLICE_BYTES)):
+        second, bounds = word_tokens(texts)
+        first = _before(second, bounds)
         order = np.lexsort((second, first))
         first, second = first[order], second[order]
         new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))[: len(first)])
@@ -128,7 +129,8 @@ def fit_bigrams(texts: DataFrame, path: str) -> dict[str, float]:
     end. Without texts, every word has the same probability.
     """
     pairs = texts.select("text").mapInArrow(_count_pairs, "first bigint, second bigint, n bigint")
-    counted = materialize(pairs.groupBy("first", "second").agg(F.sum("n").alias("n")), "pairs")
+    counted = pairs.groupBy("first", "second").agg(F.sum("n").alias("n"))
+    counted = materialize(counted.sortWithinPartitions("first"), "pairs")  # sorted, it takes less disk
     steps = discounts(dict(counted.where("n < 5").groupBy("n").count().collect()))
 
     words = counted.groupBy(F.col("second").alias("hash")).agg(F.sum("n").alias("count"), F.count("n").alias("lefts"))
