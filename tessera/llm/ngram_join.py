@@ -37,7 +37,8 @@ GROWTH = 1.4
 PROFILE = 64
 SEEDS = 6
 TILE_DOCS, TILE_NGRAMS = 512, 4096
-BLOCK_DOCS = 2000
+BLOCK_DOCS, BLOCK_NGRAMS = 2000, 4_000_000
+SORT_MEMBERS = 500_000
 
 
 def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -105,13 +106,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     sizes = np.array([len(members) for members in sets])
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
-    rows = np.repeat(np.arange(len(sets)), sizes)
-    _, columns, shared = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
-    used = shared > 1
-    keep = used[columns]
-    rows, columns = rows[keep], (np.cumsum(used) - 1)[columns[keep]]
-    by_column = np.argsort(columns, kind="stable")
-    rows, columns = rows[by_column], columns[by_column]
+    rows, columns = _incidence([sets[i] for i in order])
     group = np.arange(len(sets))
     for top in range(0, len(sets), TILE_DOCS):
         upper = slice(top, top + TILE_DOCS)
@@ -129,6 +124,28 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return joined
 
 
+def _incidence(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of the document by n-gram matrix, in order of columns, for n-grams that two or more sets have.
+
+    N-grams are sorted one range of hash values at a time, which bounds the memory for it.
+    """
+    ranges = sum(map(len, sets)) // SORT_MEMBERS + 1
+    edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
+    bounds = np.array([[0, *np.searchsorted(members, edges), len(members)] for members in sets], dtype=np.int64).reshape(-1, ranges + 1)
+    rows, columns, width = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], 0
+    for begin, end in zip(bounds.T[:-1], bounds.T[1:]):
+        values = np.concatenate([np.zeros(0, np.uint64), *(members[i:j] for members, i, j in zip(sets, begin, end))])
+        order = np.argsort(values, kind="stable")
+        values = values[order]
+        same = np.concatenate([[False], values[1:] == values[:-1], [False]])
+        before, after = same[: len(values)], same[1 : len(values) + 1]
+        shared, first = before | after, after & ~before
+        rows.append(np.repeat(np.arange(len(sets), dtype=np.int32), end - begin)[order[shared]])
+        columns.append((np.cumsum(first)[shared] + width - 1).astype(np.int32))
+        width += np.count_nonzero(first)
+    return np.concatenate(rows), np.concatenate(columns)
+
+
 def _overlap(rows, columns, upper: slice, lower: slice, docs: int) -> np.ndarray:
     """Shared n-grams of two tiles of documents, added up over tiles of n-grams."""
     tall, wide = min(upper.stop, docs) - upper.start, min(lower.stop, docs) - lower.start
@@ -275,8 +292,8 @@ def _compare(words: int, percent: int):
             found = []
             for start, end in zip(starts[:-1], starts[1:]):
                 nodes, first = np.unique(table["node"][start:end].to_numpy(), return_index=True)
-                texts = table["text"].combine_chunks().take(pa.array(start + first))
-                joined = link_sets(list(ngram_sets(texts, words)), percent)
+                texts = (table["text"].take(pa.array(rows)) for rows in np.array_split(start + first, len(first) // 100 + 1))
+                joined = link_sets([members for some in texts for members in ngram_sets(some, words)], percent)
                 found += [(int(nodes[i]), int(nodes[j])) for i, j in enumerate(joined) if i != j]
             yield _pairs(found)
 
@@ -308,10 +325,11 @@ def _grouped(df: DataFrame, words: int, percent: int) -> DataFrame:
     ties = profiled.sortWithinPartitions("part").mapInArrow(_tie(percent), "a bigint, b bigint")
     blocks = materialize(components(ties).withColumnRenamed("label", "block"), "blocks")
 
-    tiles = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("tiles"))
-    members = materialize(blocks.join(tiles, "block").join(nodes, "node").select("node", "one.*", "block", "tiles"), "members")
+    members = materialize(blocks.join(nodes, "node").select("node", "n_shingles", "one.*", "block"), "members")
+    size = F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_NGRAMS)
+    tiles = members.groupBy("block").agg(F.ceil(size).cast("int").alias("tiles"))
     near = documents.where(maybe_among("version", members, "version"))
-    groups = components(_links(near, members, words, percent))
+    groups = components(_links(near, members.drop("n_shingles").join(tiles, "block"), words, percent))
     return described.drop("profile").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 

@@ -60,6 +60,14 @@ def test_similar_documents_equal_brute_force(documents, texts):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_links_do_not_depend_on_how_n_grams_are_sorted(monkeypatch, texts):
+    sets = [members for members in ngram_join.ngram_sets(pa.array(texts), 4) if len(members)]
+    whole = ngram_join.link_sets(sets, 85)
+    monkeypatch.setattr(ngram_join, "SORT_MEMBERS", 100)
+    assert len(set(whole)) < len(sets)
+    assert ngram_join.link_sets(sets, 85).tolist() == whole.tolist()
+
+
 def test_one_document_of_each_group_stays(documents, texts):
     groups = {r.doc_id: r.component_id for r in ngram_join.similar_documents(documents).collect()}
     kept = {r.doc_id for r in ngram_join.keep_one_each(documents).collect()}
