@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import materialize, shuffle_partitions
@@ -101,17 +101,14 @@ def parse_graph_line(line: Column, bad_score: float) -> tuple[Column, Column, Co
 def weighted_edges(pages: DataFrame, src: str = "title") -> DataFrame:
     """``(src, dst, out_degree, weight)`` per distinct link of a source.
 
-    The links are shuffled once, by source; counting per (src, dst) and the
-    out-degree window then reuse that partitioning. A source's links are
-    bounded by its records, so no task holds more than one source's links.
+    Links are counted per (src, dst) with partial aggregation, and the
+    out-degree is a sum of those counts, so a source with very many links is
+    spread over many tasks.
     """
     links = pages.select(F.col(src).alias("src"), F.explode("links").alias("dst"))
-    by_src = links.repartition(shuffle_partitions(pages.sparkSession), "src")
-    counts = by_src.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    degree = F.sum("n").over(Window.partitionBy("src"))
-    return counts.select(
-        "src", "dst", degree.cast("long").alias("out_degree"), (F.col("n") / degree).alias("weight")
-    )
+    counts = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    degrees = counts.groupBy("src").agg(F.sum("n").cast("long").alias("out_degree"))
+    return counts.join(degrees, "src").select("src", "dst", "out_degree", (F.col("n") / F.col("out_degree")).alias("weight"))
 
 
 def rank_inputs(graph: DataFrame) -> tuple[DataFrame, DataFrame]:

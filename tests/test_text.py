@@ -87,3 +87,17 @@ def test_corpus_folder_keeps_empty_files(spark, tmp_path):
     got = sorted(map(tuple, read_corpus(spark, str(tmp_path)).collect()))
     assert got == [("texts/a/x.txt", "hello world\nline two", 20), ("texts/b/empty.txt", "", 0),
                    ("texts/b/sp ace.txt", "café", 4)]
+
+
+def test_term_lists(spark):
+    freq = spark.createDataFrame([("a", 1), ("b", 1), ("c", 5), ("d", 9)], "term string, freq long")
+    assert sorted(map(tuple, tx.extreme_terms(freq, 2, 2, 1).collect())) == [
+        ("commonest", 1, "c", 5), ("commonest", 2, "d", 9), ("rarest", 1, "a", 1), ("rarest", 2, "b", 1), ("top", 1, "d", 9)]
+    assert sorted(map(tuple, tx.frequency_spectrum(freq, 2).collect())) == [
+        ("head", 1, 2), ("head", 5, 1), ("tail", 5, 1), ("tail", 9, 1)]
+
+
+def test_postings_are_sorted(spark):
+    dtm = spark.createDataFrame([("d1", "a", 2), ("d0", "a", 1), ("d1", "b", 3)], "doc_id string, term string, n long")
+    got = {r.term: (r.n_docs, [tuple(p) for p in r.postings]) for r in tx.term_postings(dtm).collect()}
+    assert got == {"a": (2, [("d0", 1), ("d1", 2)]), "b": (1, [("d1", 3)])}
