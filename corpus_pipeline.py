@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import drop_contaminated
+from tessera.llm.documents import bound_batches
 from tessera.llm.ngram_join import keep_one_each
 from tessera.llm.packing import default_vocabulary, pack_documents
 from tessera.llm.pseudonyms import pseudonymous_text
@@ -23,16 +24,19 @@ PSEUDONYM_KEY = "documents"
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    bound_batches(spark)
     return keep_good(docs, load_table(spark, data_dir, "labels"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
+    bound_batches(spark)
     return keep_one_each(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage."""
+    bound_batches(spark)
     return drop_contaminated(docs, load_table(spark, data_dir, "benchmark"))
 
 
@@ -44,6 +48,7 @@ def pseudonyms(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut and pack the documents into token sequences; one row per piece."""
+    bound_batches(spark)
     return pack_documents(docs, default_vocabulary())
 
 

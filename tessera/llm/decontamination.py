@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.documents import load_documents
 from tessera.llm.words import lower_ascii, text_slices
 from tessera.sources.tables import load_table
 
@@ -185,4 +186,4 @@ def drop_contaminated(df: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of the benchmark that a document repeats."""
-    return find_passages(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+    return find_passages(load_documents(spark, data_dir), load_table(spark, data_dir, "benchmark"))

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.documents import load_documents
 from tessera.llm.tokens import encoder
 from tessera.llm.words import TextSlice, find_words, hash_spans, mix, text_slices, window_hashes
 from tessera.session import materialize
-from tessera.sources.tables import load_table
 
 WINDOW = 8
 SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
@@ -140,5 +140,5 @@ def document_fertility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts, token measures and verdict of every document."""
     folder = os.environ["TOKENIZER_DIR"]
     files = [os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")]
-    measured = materialize(measure_texts(load_table(spark, data_dir, "documents"), *files), "measured")
+    measured = materialize(measure_texts(load_documents(spark, data_dir), *files), "measured")
     return apply_bands(measured).select("doc_id", *BASE, "base_failed", "kept", *MEASURES)

@@ -19,10 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.documents import load_documents
 from tessera.llm.words import TextSlice, find_words, hash_spans, lower_ascii, mix, text_slices
 from tessera.session import fresh_path, materialize
 from tessera.sources.files import open_store
-from tessera.sources.tables import load_table
 
 FILES = 16
 PAIR_SLICE_BYTES = 16 << 20
@@ -232,7 +232,7 @@ def score_texts(df: DataFrame, path: str, totals: dict[str, float]) -> DataFrame
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model of those outside the held-out seventh."""
-    documents = load_table(spark, data_dir, "documents")
+    documents = load_documents(spark, data_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     path = fresh_path(spark, "bigrams")
     totals = fit_bigrams(documents.where(~held_out), path)

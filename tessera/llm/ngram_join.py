@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
+from tessera.llm.documents import load_documents
 from tessera.llm.prefilter import maybe_among
 from tessera.llm.words import find_words, hash_spans, lower_ascii, mix, text_slices, window_hashes
 from tessera.session import materialize
-from tessera.sources.tables import load_table
 
 WORDS, PERCENT = 4, 85
 GROWTH = 1.4
@@ -285,17 +285,26 @@ def _forest(left: list[np.ndarray], right: list[np.ndarray], size: int) -> tuple
 
 
 def _compare(words: int, percent: int):
-    """Links within each block of a partition that is sorted by block."""
+    """Links within each block of a partition that is sorted by block.
+
+    Texts become sets batch by batch, so a block is held as numbers only.
+    """
+
+    def links(sets: dict[int, np.ndarray]) -> list[tuple[int, int]]:
+        nodes = list(sets)
+        joined = link_sets(list(sets.values()), percent)
+        return [(nodes[i], nodes[j]) for i, j in enumerate(joined) if i != j]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, "block"):
-            found = []
-            for start, end in zip(starts[:-1], starts[1:]):
-                nodes, first = np.unique(table["node"][start:end].to_numpy(), return_index=True)
-                texts = (table["text"].take(pa.array(rows)) for rows in np.array_split(start + first, len(first) // 100 + 1))
-                joined = link_sets([members for some in texts for members in ngram_sets(some, words)], percent)
-                found += [(int(nodes[i]), int(nodes[j])) for i, j in enumerate(joined) if i != j]
-            yield _pairs(found)
+        current, sets = None, {}
+        for batch in batches:
+            names = zip(batch["block"].to_pylist(), batch["node"].to_pylist())
+            for (block, node), members in zip(names, ngram_sets(batch["text"], words)):
+                if block != current:
+                    yield _pairs(links(sets))
+                    current, sets = block, {}
+                sets[node] = members
+        yield _pairs(links(sets))
 
     return compare
 
@@ -385,4 +394,4 @@ def _links(documents: DataFrame, members: DataFrame, words: int, percent: int) -
 
 def similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share at least 85 % of their distinct four-word shingles, grouped."""
-    return similar_documents(load_table(spark, data_dir, "documents"), WORDS, PERCENT)
+    return similar_documents(load_documents(spark, data_dir), WORDS, PERCENT)

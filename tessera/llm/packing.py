@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.documents import load_documents
 from tessera.llm.numbering import number_within
 from tessera.llm.tokens import encoder
 from tessera.llm.words import text_slices
 from tessera.session import materialize
-from tessera.sources.tables import load_table
 
 CAPACITY = 1024
 END_ID = 2
@@ -205,4 +205,4 @@ def default_vocabulary() -> str:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens."""
-    return pack_documents(load_table(spark, data_dir, "documents"), default_vocabulary())
+    return pack_documents(load_documents(spark, data_dir), default_vocabulary())

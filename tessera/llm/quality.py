@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.documents import load_documents
 from tessera.llm.words import hash_spans, mix, text_slices
 from tessera.sources.tables import load_table
 
@@ -151,7 +152,7 @@ def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document and predict its label: 1 from a score of 0.3."""
-    documents = load_table(spark, data_dir, "documents")
+    documents = load_documents(spark, data_dir)
     weights = fit_documents(documents, load_table(spark, data_dir, "labels"))
     scored = documents.select("doc_id", held_out().alias("held_out"), quality_score("text", weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

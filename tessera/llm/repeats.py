@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.documents import load_documents
 from tessera.llm.prefilter import maybe_among
 from tessera.llm.words import find_words, hash_spans, lower_ascii, mix, text_slices
 from tessera.session import materialize
-from tessera.sources.tables import load_table
 
 PASSAGE_WORDS = 50
 _COLUMNS = ("unit", "start", "end", "n_words", "digest")
@@ -111,4 +111,4 @@ def without_passages(df: DataFrame, passages: DataFrame) -> DataFrame:
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document repeats from an earlier one."""
-    return repeated_passages(load_table(spark, data_dir, "documents")).drop("version")
+    return repeated_passages(load_documents(spark, data_dir)).drop("version")

@@ -17,13 +17,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.documents import load_documents
 from tessera.llm.numbering import number_within
 from tessera.llm.packing import END_ID, default_vocabulary
 from tessera.llm.tokens import encoder
 from tessera.llm.words import mix, text_slices
 from tessera.session import fresh_path, materialize
 from tessera.sources.files import open_store
-from tessera.sources.tables import load_table
 
 SEQUENCE_TOKENS = 1024
 SEQUENCES_PER_FILE = 8192
@@ -147,7 +147,7 @@ def write_in_training_order(df: DataFrame, vocabulary: str, path: str, key: int,
 
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token sequences in training order and list where each one lies."""
-    documents = load_table(spark, data_dir, "documents")
+    documents = load_documents(spark, data_dir)
     path = fresh_path(spark, "training-order")
     listed = write_in_training_order(documents, default_vocabulary(), path, 1, SEQUENCE_TOKENS, SEQUENCES_PER_FILE)
     return materialize(listed, "training-order-list")
