@@ -61,16 +61,18 @@ class BpeEncoder:
         if len(unknown):
             new, first, inverse = np.unique(hashes[unknown], return_index=True, return_inverse=True)
             ids, lengths = self._encode_pieces(data, starts[unknown[first]], ends[unknown[first]])
-            if self._used + len(ids) > POOLED_IDS:
-                self._forget()
-            learned = self._used + np.cumsum(lengths) - lengths
+            place = np.cumsum(lengths) - lengths
             if self._used + len(ids) <= POOLED_IDS:
-                self._pool[self._used : self._used + len(ids)] = ids
+                place += self._used
+                pool[self._used : self._used + len(ids)] = ids
                 at = slot[unknown[first]]
-                self._tag[at], self._begin[at], self._length[at] = new, learned, lengths
+                self._tag[at], self._begin[at], self._length[at] = new, place, lengths
                 self._used += len(ids)
-            pool = np.concatenate([pool, ids])
-            begin[unknown] = (np.cumsum(lengths) - lengths + POOLED_IDS)[inverse]
+            else:
+                place += POOLED_IDS
+                pool = np.concatenate([pool, ids])
+                self._forget()
+            begin[unknown] = place[inverse]
             length[unknown] = lengths[inverse]
         stop = np.cumsum(length)
         ids = pool[np.repeat(begin - stop + length, length) + np.arange(stop[-1])]

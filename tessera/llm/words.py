@@ -73,6 +73,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
         last = min(n, max(last, first + 1))
         yield TextSlice(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    pa.default_memory_pool().release_unused()  # workers outlive their tasks and would keep it
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
