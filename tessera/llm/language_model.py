@@ -1,9 +1,8 @@
 """Text probability under an interpolated modified Kneser-Ney bigram model.
 
 Spark counts the word pairs of all training texts. What scoring needs is stored
-as sorted hash arrays, in files that each worker maps into memory. A pair seen
-once isn't stored: its share goes to the back-off weight of its first word, so
-the probabilities of all words still add up to one.
+as sorted hash arrays, in files that each worker maps into memory. Every counted
+pair is stored, and the number of files grows with the number of entries.
 """
 
 from __future__ import annotations
@@ -24,11 +23,12 @@ from tessera.llm.words import TextSlice, find_words, hash_spans, lower_ascii, mi
 from tessera.session import fresh_path, materialize
 from tessera.sources.files import open_store
 
-FILES = 16
+LEAST_FILES, FILE_ROWS = 16, 1 << 21
 PAIR_SLICE_BYTES = 16 << 20
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 START, END = 1, 2
-WORD = np.dtype([("hash", "<u8"), ("count", "<i8"), ("share", "<f4"), ("back_off", "<f4")])
-PAIR = np.dtype([("hash", "<u8"), ("share", "<f4")])
+WORD = np.dtype([("hash", "<u8"), ("count", "<i8"), ("share", "<f4"), ("back_off", "<f4"), ("total", "<i8")])
+PAIR = np.dtype([("hash", "<u8"), ("n", "<f4")])
 
 
 def word_tokens(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -109,20 +109,25 @@ def _write_files(kind: str, layout: np.dtype, path: str):
     return write
 
 
-def _store_sorted(rows: DataFrame, kind: str, layout: np.dtype, path: str) -> int:
-    """Store ``rows`` by hash in ``FILES`` files and return their number."""
-    placed = rows.withColumn("file", F.shiftrightunsigned("hash", 60))
+def _store_sorted(rows: DataFrame, kind: str, layout: np.dtype, path: str, files: int) -> int:
+    """Store ``rows`` by the first bits of their hash in ``files`` files, a power of two, and return their number."""
+    placed = rows.withColumn("file", F.shiftrightunsigned("hash", 65 - files.bit_length()))
     unsigned = F.col("hash").bitwiseXOR(F.lit(-(1 << 63)))
-    ordered = placed.repartition("file").sortWithinPartitions("file", unsigned)
+    ordered = placed.repartition(files, "file").sortWithinPartitions("file", unsigned)
     written = ordered.mapInArrow(_write_files(kind, layout, path), "n bigint")
     return written.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
 
+def _file_count(rows: int) -> int:
+    """A power of two, so that a file has about ``FILE_ROWS`` entries at most."""
+    return max(LEAST_FILES, 1 << (max(rows - 1, 0) // FILE_ROWS).bit_length())
+
+
 def _discount(column: str, steps: list[float]):
     return F.when(F.col(column) == 1, steps[0]).when(F.col(column) == 2, steps[1]).otherwise(steps[2])
 
 
-def fit_bigrams(texts: DataFrame, path: str) -> dict[str, float]:
+def fit_bigrams(texts: DataFrame, path: str) -> dict[str, float | list[float]]:
     """Count the pairs in column ``text`` and store the model below the new folder ``path``.
 
     Returns the totals that scoring needs. Null and empty texts count as an
@@ -130,7 +135,12 @@ def fit_bigrams(texts: DataFrame, path: str) -> dict[str, float]:
     """
     pairs = texts.select("text").mapInArrow(_count_pairs, "first bigint, second bigint, n bigint")
     counted = pairs.groupBy("first", "second").agg(F.sum("n").alias("n"))
-    counted = materialize(counted.sortWithinPartitions("first"), "pairs")  # sorted, it takes less disk
+    conf, kept = texts.sparkSession.conf, texts.sparkSession.conf.get(CLEAN_UP, "false")
+    conf.set(CLEAN_UP, "true")  # the shuffled pairs take more disk than the table made of them
+    try:
+        counted = materialize(counted.sortWithinPartitions("first"), "pairs")  # sorted, it takes less disk
+    finally:
+        conf.set(CLEAN_UP, kept)
     steps = discounts(dict(counted.where("n < 5").groupBy("n").count().collect()))
 
     words = counted.groupBy(F.col("second").alias("hash")).agg(F.sum("n").alias("count"), F.count("n").alias("lefts"))
@@ -141,35 +151,34 @@ def fit_bigrams(texts: DataFrame, path: str) -> dict[str, float]:
     base = (freed / lefts if lefts else 1.0) / (known + 1)
 
     contexts = counted.groupBy(F.col("first").alias("hash")).agg(
-        F.sum("n").alias("total"), F.sum(F.when(F.col("n") > 1, F.col("n") - _discount("n", steps))).alias("stored")
+        F.sum("n").alias("total"), F.sum(_discount("n", steps)).alias("freed")
     )
     contexts = materialize(contexts, "contexts")
-    back_off = 1 - F.coalesce("stored", F.lit(0.0)) / F.col("total")
+    back_off = F.col("freed") / F.col("total")
     share = (F.col("lefts") - _discount("lefts", lower)) / lefts + base if lefts else F.lit(base)
-    entries = words.join(contexts.select("hash", back_off.alias("back_off")), "hash", "full").select(
-        "hash", F.coalesce("count", F.lit(0)).alias("count"), F.coalesce(share, F.lit(base)).alias("share"), F.coalesce("back_off", F.lit(1.0)).alias("back_off")
+    entries = words.join(contexts.select("hash", "total", back_off.alias("back_off")), "hash", "full").select(
+        "hash", F.coalesce("count", F.lit(0)).alias("count"), F.coalesce(share, F.lit(base)).alias("share"), F.coalesce("back_off", F.lit(1.0)).alias("back_off"),
+        F.coalesce("total", F.lit(0)).alias("total"),
     )
-    _store_sorted(entries, "words", WORD, path)
-
-    often = counted.where("n > 1").join(contexts.select(F.col("hash").alias("first"), "total"), "first")
-    often = often.select("first", "second", ((F.col("n") - _discount("n", steps)) / F.col("total")).alias("share"))
-    _store_sorted(often.mapInArrow(_name_pairs, "hash bigint, share double"), "pairs", PAIR, path)
-    return {"tokens": tokens, "known": known, "base": base}
+    word_files, pair_files = _file_count(int(known)), _file_count(counted.count())
+    _store_sorted(entries, "words", WORD, path, word_files)
+    _store_sorted(counted.mapInArrow(_name_pairs, "hash bigint, n bigint"), "pairs", PAIR, path, pair_files)
+    return {"tokens": tokens, "known": known, "base": base, "steps": steps, "word_files": word_files, "pair_files": pair_files}
 
 
 def _name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first, second = (batch[name].to_numpy().view(np.uint64) for name in ("first", "second"))
-        yield pa.RecordBatch.from_arrays([pa.array(_pair(first, second).view(np.int64)), batch["share"]], names=["hash", "share"])
+        yield pa.RecordBatch.from_arrays([pa.array(_pair(first, second).view(np.int64)), batch["n"]], names=["hash", "n"])
 
 
 @lru_cache(maxsize=2)
-def _mapped(path: str, kind: str) -> list[np.ndarray]:
+def _mapped(path: str, kind: str, files: int) -> list[np.ndarray]:
     """The arrays of a model, mapped into memory; from a remote store by way of an unnamed local file."""
     store, folder = open_store(path)
     layout = WORD if kind == "words" else PAIR
     arrays = []
-    for file in range(FILES):
+    for file in range(files):
         info = store.get_file_info(f"{folder}/{kind}-{file}")
         if not info.size:
             arrays.append(np.zeros(0, dtype=layout))
@@ -189,7 +198,8 @@ def _look_up(arrays: list[np.ndarray], hashes: np.ndarray, absent: tuple) -> np.
     found = np.empty(len(hashes), dtype=arrays[0].dtype)
     found[:] = absent
     order = np.argsort(hashes)
-    bounds = np.searchsorted(hashes[order] >> np.uint64(60), np.arange(FILES + 1))
+    shift = np.uint64(65 - len(arrays).bit_length())
+    bounds = np.searchsorted(hashes[order] >> shift, np.arange(len(arrays) + 1))
     for array, first, last in zip(arrays, bounds[:-1], bounds[1:]):
         if not len(array) or first == last:
             continue
@@ -200,7 +210,7 @@ def _look_up(arrays: list[np.ndarray], hashes: np.ndarray, absent: tuple) -> np.
     return found
 
 
-def score_texts(df: DataFrame, path: str, totals: dict[str, float]) -> DataFrame:
+def score_texts(df: DataFrame, path: str, totals: dict[str, float | list[float]]) -> DataFrame:
     """Score every text of ``df`` (``doc_id``, ``text``) with the model at ``path``.
 
     ``score`` is the model's log10 probability of the words and the end, and
@@ -210,16 +220,19 @@ def score_texts(df: DataFrame, path: str, totals: dict[str, float]) -> DataFrame
     kind = df.select("doc_id").schema[0].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_words, known_pairs = (_mapped(path, f"{kind}s", totals[f"{kind}_files"]) for kind in ("word", "pair"))
+        steps = np.array([0, *totals["steps"]])
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 tokens, bounds = word_tokens(texts)
                 distinct, inverse = np.unique(tokens, return_inverse=True)
-                words = _look_up(_mapped(path, "words"), distinct, (0, 0, totals["base"], 1.0))[inverse]
+                words = _look_up(known_words, distinct, (0, 0, totals["base"], 1.0, 0))[inverse]
                 before = _before(tokens, bounds)
-                back_off = np.append(np.float32(1), words["back_off"][:-1])
-                back_off[bounds[:-1]] = _look_up(_mapped(path, "words"), before[:1], (0, 0, 0, 1.0))["back_off"][0]
-                pairs = _look_up(_mapped(path, "pairs"), _pair(before, tokens), (0, 0.0))["share"]
-                model = np.log10(pairs.astype(float) + back_off.astype(float) * words["share"])
+                context = np.append(words[:1], words[:-1])
+                context[bounds[:-1]] = _look_up(known_words, before[:1], (0, 0, 0, 1.0, 0))
+                times = _look_up(known_pairs, _pair(before, tokens), (0, 0))["n"].astype(float)
+                pairs = (times - steps[np.minimum(times, 3).astype(int)]) / np.maximum(context["total"], 1)
+                model = np.log10(pairs + context["back_off"].astype(float) * words["share"])
                 base = np.log10((words["count"] + 1) / (totals["tokens"] + totals["known"] + 1))
                 sums = [np.add.reduceat(values, bounds[:-1]) for values in (words["count"] > 0, base, model)]
                 own = batch.column(0).slice(texts.first, texts.count)

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -190,6 +191,32 @@ def test_model_probabilities_add_up_to_one(spark, documents, tmp_path):
     assert scores[len(vocabulary)].n_known == 1
 
 
+def test_scores_equal_brute_force(spark, tmp_path, monkeypatch):
+    """Pairs seen once have their own share, however many files the model takes."""
+    monkeypatch.setattr(language_model, "FILE_ROWS", 4)
+    rows = [(i, " ".join(random.Random(i).choices("abcdefghijklmnop", k=9))) for i in range(12)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    totals = language_model.fit_bigrams(table, str(tmp_path))
+    assert totals["pair_files"] > 16
+
+    tokens = [["<", *text.split(), ">"] for _, text in rows]
+    pairs = Counter(pair for line in tokens for pair in zip(line, line[1:]))
+    lefts = Counter(second for _, second in pairs)
+    steps, lower = (language_model.discounts(Counter(counts.values())) for counts in (pairs, lefts))
+    base = sum(lower[min(n, 3) - 1] for n in lefts.values()) / len(pairs) / (len(lefts) + 1)
+
+    def probability(first, second):
+        after = {pair: n for pair, n in pairs.items() if pair[0] == first}
+        back_off = sum(steps[min(n, 3) - 1] for n in after.values())
+        word = (lefts[second] - lower[min(lefts[second], 3) - 1]) / len(pairs) + base
+        n = pairs[first, second]
+        return ((n - steps[min(n, 3) - 1]) + back_off * word) / sum(after.values())
+
+    expected = [sum(math.log10(probability(*pair)) for pair in zip(line, line[1:])) for line in tokens]
+    found = {r.doc_id: r.score for r in language_model.score_texts(table, str(tmp_path), totals).collect()}
+    assert [found[i] for i, _ in rows] == pytest.approx(expected, rel=1e-5)
+
+
 def test_classifier_separates_made_up_labels(spark):
     rows = [(i, " ".join(words(40, i)) + (" and the of" if i % 2 else " ### ###"), i % 2) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
