@@ -323,7 +323,7 @@ def _grouped(df: DataFrame, words: int, percent: int) -> DataFrame:
     kind = df.select("doc_id").schema[0].dataType.simpleString()
     schema = f"doc_id {kind}, version bigint, n_shingles bigint, node bigint, profile binary"
     described = materialize(documents.mapInArrow(_describe(words), schema), "ngram-sets")
-    one = F.min(F.struct("version", "doc_id")).alias("one")
+    one = F.min(F.struct(F.col("doc_id").isNull(), "version", "doc_id")).alias("one")
     nodes = described.where("node IS NOT NULL").groupBy("node", "n_shingles", "profile").agg(one)
 
     parts = df.select("text").mapInArrow(_cut(words, percent), "node bigint, part bigint")
@@ -334,7 +334,7 @@ def _grouped(df: DataFrame, words: int, percent: int) -> DataFrame:
     ties = profiled.sortWithinPartitions("part").mapInArrow(_tie(percent), "a bigint, b bigint")
     blocks = materialize(components(ties).withColumnRenamed("label", "block"), "blocks")
 
-    members = materialize(blocks.join(nodes, "node").select("node", "n_shingles", "one.*", "block"), "members")
+    members = materialize(blocks.join(nodes, "node").select("node", "n_shingles", "one.version", F.col("one.doc_id").alias("one_id"), "block"), "members")
     size = F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_NGRAMS)
     tiles = members.groupBy("block").agg(F.ceil(size).cast("int").alias("tiles"))
     near = documents.where(maybe_among("version", members, "version"))
@@ -383,7 +383,8 @@ def _links(documents: DataFrame, members: DataFrame, words: int, percent: int) -
         F.sequence(F.lit(0), F.col("tiles") - 1),
         lambda other: F.struct(F.least(tile, other).alias("i"), F.greatest(tile, other).alias("j")),
     )
-    texts = documents.join(members, ["doc_id", "version"]).withColumn("pair", F.explode(pairs))
+    same = F.col("doc_id").eqNullSafe(F.col("one_id")) & (documents["version"] == members["version"])
+    texts = documents.join(members, same).withColumn("pair", F.explode(pairs))
     texts = texts.select(F.xxhash64("block", "pair").alias("block"), "node", "text")
     return (
         texts.repartition("block")

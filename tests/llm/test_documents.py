@@ -61,6 +61,14 @@ def test_similar_documents_equal_brute_force(documents, texts):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_copies_without_an_id_keep_their_links(spark):
+    base = words(60, 1)
+    near = " ".join([*base[:-1], "changed"])
+    rows = [(None, " ".join(base)), (None, " ".join(base)), (7, near), (8, " ".join(words(60, 2)))]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 7), (0, 7), (7, 7), (8, 8)]
+
+
 def test_links_do_not_depend_on_how_n_grams_are_sorted(monkeypatch, texts):
     sets = [members for members in ngram_join.ngram_sets(pa.array(texts), 4) if len(members)]
     whole = ngram_join.link_sets(sets, 85)
