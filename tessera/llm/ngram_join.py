@@ -39,6 +39,7 @@ SEEDS = 6
 TILE_DOCS, TILE_NGRAMS = 512, 4096
 BLOCK_DOCS, BLOCK_NGRAMS = 2000, 4_000_000
 SORT_MEMBERS = 500_000
+FEW_SETS = 64
 
 
 def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -247,25 +248,52 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tup
         yield regrouped()
 
 
+def _allowed(sizes: np.ndarray, profiles: np.ndarray, left: np.ndarray, right, percent: int) -> np.ndarray:
+    """Whether sizes and profiles allow a link between rows ``left`` and ``right``."""
+    total = sizes[left] + sizes[right]
+    apart = np.abs(profiles[left] - profiles[right]).sum(axis=-1, dtype=np.int64)
+    return np.maximum(apart, np.abs(sizes[left] - sizes[right])) * (100 + percent) <= total * (100 - percent)
+
+
+def _reach(sizes: np.ndarray, profiles: np.ndarray, waiting: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs that join the rows ``waiting`` as all allowed pairs would.
+
+    Each row reached is compared only with those not reached yet, so many near
+    copies of one text take few comparisons.
+    """
+    reached = []
+    while len(waiting):
+        if not reached:
+            reached, waiting = [waiting[0]], waiting[1:]
+        row = reached.pop()
+        pieces = np.array_split(waiting, len(waiting) // 100_000 + 1)
+        fits = np.concatenate([_allowed(sizes, profiles, some, row, percent) for some in pieces])
+        found, waiting = waiting[fits], waiting[~fits]
+        if len(found):
+            reached.extend(found)
+            yield np.full(len(found), row), found
+
+
 def _tie(percent: int):
     """Pairs of sets with an equal part whose sizes and profiles allow a link."""
 
-    def allowed(sizes, profiles, left, right) -> np.ndarray:
-        total = sizes[left] + sizes[right]
-        apart = np.abs(profiles[left] - profiles[right]).sum(axis=-1, dtype=np.int64)
-        return np.maximum(apart, np.abs(sizes[left] - sizes[right])) * (100 + percent) <= total * (100 - percent)
-
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, "part"):
             nodes, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
             profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16)
             ends = np.repeat(starts[1:], np.diff(starts))
             left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            rows = np.arange(len(nodes))
-            for step in range(1, int(np.diff(starts).max())):
+            spans = np.diff(starts)
+            for group in np.flatnonzero(spans > FEW_SETS):
+                for row, found in _reach(sizes, profiles, np.arange(starts[group], starts[group + 1]), percent):
+                    left.append(row)
+                    right.append(found)
+            few = spans <= FEW_SETS
+            rows = np.flatnonzero(np.repeat(few, spans))
+            for step in range(1, int(spans[few].max(initial=0))):
                 rows = rows[rows + step < ends[rows]]
                 for some in np.array_split(rows, len(rows) // 100_000 + 1):
-                    fits = some[allowed(sizes, profiles, some, some + step)]
+                    fits = some[_allowed(sizes, profiles, some, some + step, percent)]
                     left.append(fits)
                     right.append(fits + step)
                 if step % 8 == 0:

@@ -69,6 +69,21 @@ def test_copies_without_an_id_keep_their_links(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 7), (0, 7), (7, 7), (8, 8)]
 
 
+def test_many_near_copies_take_few_comparisons(monkeypatch):
+    """A family and a few other sets with the same part are joined each, without comparing all pairs."""
+    rng, count, compared = np.random.default_rng(1), 2000, []
+    profiles = np.full((count, ngram_join.PROFILE), 4, np.uint8)
+    profiles[::400, :32] += 4
+    profiles[np.arange(count), rng.integers(0, 64, count)] += 1
+    table = {"part": [5] * count, "node": range(count), "n_shingles": profiles.sum(axis=1), "profile": [p.tobytes() for p in profiles]}
+    allowed = ngram_join._allowed
+    monkeypatch.setattr(ngram_join, "_allowed", lambda *given: compared.append(len(given[2])) or allowed(*given))
+    batch = pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in table.items()})
+    found = [pair for out in ngram_join._tie(85)(iter([batch])) for pair in zip(*(out[name].to_pylist() for name in "ab"))]
+    assert len(found) == count - 2 and all((a % 400 == 0) == (b % 400 == 0) for a, b in found)
+    assert sum(compared) < 10 * count
+
+
 def test_links_do_not_depend_on_how_n_grams_are_sorted(monkeypatch, texts):
     sets = [members for members in ngram_join.ngram_sets(pa.array(texts), 4) if len(members)]
     whole = ngram_join.link_sets(sets, 85)
