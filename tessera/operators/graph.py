@@ -25,6 +25,7 @@ STOP_PHRASES = ("[[", "Incertae sedis", "Incertae Sedis")
 DAMPING = 0.85
 BASE = 0.02
 REPORT_SCALE = 0.0068
+LINKS_PER_ROW = 1000
 # Characters Java's String.trim removes: controls and the space.
 _JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
@@ -111,81 +112,94 @@ def weighted_edges(pages: DataFrame, src: str = "title") -> DataFrame:
     return counts.join(degrees, "src").select("src", "dst", "out_degree", (F.col("n") / F.col("out_degree")).alias("weight"))
 
 
-def rank_inputs(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(initial scores, edges) for ranking a ``(node, score, links)`` graph.
+def rank_state(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Starting state of a ranking: ``node``, ``score``, ``out_degree`` and ``links``.
 
-    Nodes with ``:`` in their name take no part, neither sending nor
-    receiving, but links to them still count in the sender's out-degree.
-    Link targets that are not nodes of the graph join with score 0. The
-    graph is written out once, as both outputs read it several times.
+    ``nodes`` has ``node`` and ``score``, and ``links`` a row (``src``, ``dst``) for every
+    occurrence of a link. Every node has one row without links. Its links, with the
+    times they occur, follow in rows of about 1000, so a page with very many links
+    makes no giant row. Nodes with ``:`` in their name take no part, but links to
+    them count in the sender's out-degree. Targets without a row start at 0.
     """
-    senders = materialize(graph.where(~F.col("node").contains(":")), "rank-graph")
-    edges = weighted_edges(senders, src="node").where(~F.col("dst").contains(":"))
-    edges = edges.select("src", "dst", "weight")
-    link_only = (
-        edges.select(F.col("dst").alias("node"))
-        .distinct()
-        .join(senders.select("node"), "node", "left_anti")
-        .select("node", F.lit(0.0).alias("score"))
-    )
-    scores = senders.select("node", F.col("score").cast("double")).unionByName(link_only)
-    return scores, edges
-
-
-def rank_step(scores: DataFrame, edges: DataFrame, damping: float = DAMPING, base: float = BASE) -> DataFrame:
-    """One round: every node gets ``base + damping * shares received``.
-
-    Each node also contributes a zero share to itself, so one aggregation
-    covers nodes that receive nothing; partial aggregation runs before the
-    shuffle, so heavily linked pages cost one row per map task.
+    own = links.where(~F.col("src").contains(":")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"))
+    own = materialize(own, "links")
+    targets = own.where(~F.col("dst").contains(":")).select("dst", F.lit(0.0))
+    scores = nodes.where(~F.col("node").contains(":")).select("node", "score").union(targets)
+    scores = materialize(scores.groupBy("node").agg(F.sum("score").alias("score")), "start-scores")
+    sizes = own.groupBy("src").agg(F.sum("times").alias("out_degree"), F.ceil(F.count(F.lit(1)) / LINKS_PER_ROW).alias("rows"))
+    rows = own.join(sizes, "src").groupBy(F.col("src").alias("node"), "out_degree", F.pmod(F.hash("dst"), "rows").alias("row"))
+    packed = rows.agg(F.collect_list(F.struct("dst", "times")).alias("links"))
+    alone = F.array().cast(packed.schema["links"].dataType)
+    heads = scores.select("node", "score", F.lit(0).cast("long").alias("out_degree"), alone.alias("links"))
+    return heads.union(packed.join(scores, "node").select("node", "score", "out_degree", "links"))
+
+
+def node_scores(state: DataFrame) -> DataFrame:
+    """``(node, score)`` of every node of a ranking state."""
+    return state.where(F.size("links") == 0).select("node", "score")
+
+
+def rank_step(state: DataFrame, damping: float = DAMPING, base: float = BASE) -> DataFrame:
+    """The state after one more round: every node gets ``base + damping * shares received``.
+
+    Shares are added up in each task before the shuffle, so heavily linked
+    pages cost one row per task. A merge join leaves the links, which are most of
+    the state, in their buckets.
     """
-    shares = edges.join(scores, edges["src"] == scores["node"]).select(
-        "dst", (F.col("score") * F.col("weight")).alias("share")
-    )
-    zero = scores.select(F.col("node").alias("dst"), F.lit(0.0).alias("share"))
-    total = shares.unionByName(zero).groupBy("dst").agg(F.sum("share").alias("share"))
-    return total.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("share")).alias("score"))
+    sent = state.select((F.col("score") / F.col("out_degree")).alias("share"), F.explode("links").alias("link"))
+    sent = sent.where(~F.col("link.dst").contains(":"))
+    received = sent.groupBy(F.col("link.dst").alias("node")).agg(F.sum(F.col("share") * F.col("link.times")).alias("received"))
+    score = F.lit(base) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
+    return state.join(received.hint("merge"), "node", "left").select("node", score.alias("score"), "out_degree", "links")
 
 
-def bucketed(df: DataFrame, key: str, path: str, buckets: int, one_file_per_bucket: bool = False) -> DataFrame:
+def bucketed(df: DataFrame, key: str, path: str, buckets: int) -> DataFrame:
     """Write ``df`` at ``path`` as a table bucketed and sorted by ``key`` and
-    read it back. Two such tables with the same bucket count join bucket to
-    bucket, with no shuffle of either side. ``one_file_per_bucket`` shuffles
-    first so each bucket is one sorted file (worth it for a table read many
-    times)."""
+    read it back. Joins and groupings on ``key`` need no shuffle of it then."""
     spark = df.sparkSession
     table = f"tessera_{uuid.uuid4().hex[:16]}"
-    (
-        (df.repartition(buckets, key) if one_file_per_bucket else df)
-        .write.bucketBy(buckets, key)
-        .sortBy(key)
-        .option("path", path)
-        .saveAsTable(table)
-    )
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
     return spark.table(table)
 
 
+def save_round(state: DataFrame, number: int, state_dir: str) -> DataFrame:
+    """Save a round below ``state_dir`` and return it as read back.
+
+    Each try writes to a folder of its own. Only when that is whole does a row in
+    ``complete`` name it, so what a stopped run left unfinished is never read.
+    """
+    spark = state.sparkSession
+    folder = f"round-{number:02d}-{uuid.uuid4().hex[:8]}"
+    saved = bucketed(state, "node", f"{state_dir}/{folder}", shuffle_partitions(spark))
+    marker = spark.createDataFrame([(number, folder)], "number int, folder string")
+    marker.coalesce(1).write.mode("append").parquet(f"{state_dir}/complete")
+    return saved
+
+
+def last_round(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame]:
+    """Number and state of the last complete round below ``state_dir``."""
+    last = spark.read.parquet(f"{state_dir}/complete").orderBy(F.col("number").desc(), "folder").first()
+    return last["number"], spark.read.parquet(f"{state_dir}/{last['folder']}")
+
+
 def page_rank(
-    spark: SparkSession,
-    scores: DataFrame,
-    edges: DataFrame,
-    rounds: int,
-    state_dir: str,
-    first_round: int = 1,
-    damping: float = DAMPING,
-    base: float = BASE,
+    state: DataFrame, rounds: int, state_dir: str, done: int = 0, damping: float = DAMPING, base: float = BASE
 ) -> DataFrame:
-    """Run ``rounds`` rounds, numbered from ``first_round``.
+    """Rank from ``state``, which has ``done`` rounds behind it, to the end of round ``rounds``.
 
-    The edges and each round's scores are written below ``state_dir`` as
-    tables bucketed by node, so every round joins scores to edges bucket to
-    bucket and shuffles only the partially aggregated shares. The written
-    rounds (``round=NN``, the start as round ``first_round - 1``) are the
-    saved state for a restart and cut the plan's lineage.
+    The start and every round are saved with nodes, scores and links, in tables
+    bucketed by node. A round reads the one before, shuffles only the shares
+    added up per task, and joins them bucket to bucket.
     """
-    n = shuffle_partitions(spark)
-    pinned = bucketed(edges, "src", f"{state_dir}/edges", n, one_file_per_bucket=True)
-    current = bucketed(scores, "node", f"{state_dir}/round={first_round - 1:02d}", n)
-    for k in range(first_round, first_round + rounds):
-        current = bucketed(rank_step(current, pinned, damping, base), "node", f"{state_dir}/round={k:02d}", n)
-    return current
+    state = save_round(state.repartition(shuffle_partitions(state.sparkSession), "node"), done, state_dir)
+    for number in range(done + 1, rounds + 1):
+        state = save_round(rank_step(state, damping, base), number, state_dir)
+    return state
+
+
+def continue_ranking(spark: SparkSession, state_dir: str, rounds: int, damping: float = DAMPING, base: float = BASE) -> DataFrame:
+    """Finish a stopped ranking from the rounds it saved below ``state_dir``."""
+    number, state = last_round(spark, state_dir)
+    for later in range(number + 1, rounds + 1):
+        state = save_round(rank_step(state, damping, base), later, state_dir)
+    return state

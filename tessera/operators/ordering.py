@@ -31,9 +31,8 @@ def with_position(
     """Add the 1-based place of every row in ``order`` as column ``name``.
 
     ``order`` must be a total order (end it with a unique key); ties would
-    otherwise be numbered in an arbitrary but valid way. The result is range
-    partitioned and sorted within partitions by ``order``, so writing it out
-    keeps the order across part files.
+    otherwise be numbered in an arbitrary but valid way. The rows come in no
+    order; sort them by ``name`` before writing files that are read in order.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
     ranged = (
@@ -55,5 +54,4 @@ def with_position(
         ranged.join(F.broadcast(offsets), _PID)
         .withColumn(name, F.col("__offset") + local + 1)
         .drop(_PID, _MID, "__offset")
-        .sortWithinPartitions(name)
     )

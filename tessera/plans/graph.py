@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
 from tessera.operators.ordering import with_position
-from tessera.session import fresh_path
+from tessera.session import fresh_path, materialize
 from tessera.sources.tables import load_table
 from tessera.sources.text import write_lines
 
 ROUNDS = 20
+STOP_AFTER = 7
 
 _LINKS = r"""
     SELECT line_id, title,
@@ -126,31 +127,38 @@ def weighted_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.weighted_edges(g.page_links(_wiki(spark, data_dir)))
 
 
-def _wiki_graph(spark: SparkSession, data_dir: str, normalize_titles: bool = False) -> DataFrame:
+def _wiki_state(spark: SparkSession, data_dir: str, normalize_titles: bool = False) -> DataFrame:
+    """Starting state of the wiki ranking: a title's score is its number of records."""
     pages = g.page_links(_wiki(spark, data_dir))
-    if normalize_titles:
-        pages = pages.withColumn("title", F.replace(F.col("title"), F.lit(" "), F.lit("_")))
-    return g.build_graph(pages)
+    title = F.replace(F.col("title"), F.lit(" "), F.lit("_")) if normalize_titles else F.col("title")
+    nodes = pages.groupBy(title.alias("node")).agg(F.count(F.lit(1)).cast("double").alias("score"))
+    return g.rank_state(nodes, pages.select(title.alias("src"), F.explode("links").alias("dst")))
 
 
 def rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores after one round from the starting scores."""
-    scores, edges = g.rank_inputs(_wiki_graph(spark, data_dir))
-    return g.rank_step(scores, edges)
+    return g.node_scores(g.rank_step(materialize(_wiki_state(spark, data_dir), "rank-start")))
 
 
 def link_rank_job(
     spark: SparkSession, data_dir: str, state_dir: str, normalize_titles: bool = False, rounds: int = ROUNDS
 ) -> DataFrame:
-    scores, edges = g.rank_inputs(_wiki_graph(spark, data_dir, normalize_titles))
-    return g.page_rank(spark, scores, edges, rounds, state_dir)
+    return g.node_scores(g.page_rank(_wiki_state(spark, data_dir, normalize_titles), rounds, state_dir))
 
 
 def link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores after twenty rounds; each round's scores are saved."""
+    """Scores after twenty rounds; nodes, scores and links are saved after each."""
     return link_rank_job(spark, data_dir, fresh_path(spark, "link_rank"))
 
 
+def link_rank_restart(spark: SparkSession, data_dir: str, stop_after: int = STOP_AFTER) -> DataFrame:
+    """Stop the ranking after round 7, then finish it from what it saved."""
+    state_dir = fresh_path(spark, "link_rank_restart")
+    link_rank_job(spark, data_dir, state_dir, rounds=stop_after)
+    saved = g.node_scores(g.last_round(spark, state_dir)[1]).withColumnRenamed("score", "saved_score")
+    return saved.join(g.node_scores(g.continue_ranking(spark, state_dir, ROUNDS)), "node")
+
+
 def link_rank_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty rounds with titles written like links (spaces as ``_``), so a
     page whose title has spaces receives the rank sent to its links."""
@@ -166,12 +174,9 @@ def rank_report(ranks: DataFrame, scale: float = g.REPORT_SCALE) -> DataFrame:
 def link_rank_report_job(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Build, save, rank for twenty rounds (each saved), then save the report
     as ``score TAB node`` lines, highest first."""
-    built = _wiki_graph(spark, data_dir)
-    write_graph(built, f"{output_dir}/graph")
-    scores, edges = g.rank_inputs(built)
-    final = g.page_rank(spark, scores, edges, ROUNDS, f"{output_dir}/rounds")
-    report = rank_report(final)
-    write_lines(report, f"{output_dir}/report", F.concat_ws("\t", F.col("score").cast("string"), "node"))
+    write_graph(g.build_graph(g.page_links(_wiki(spark, data_dir))), f"{output_dir}/graph")
+    report = rank_report(link_rank_job(spark, data_dir, f"{output_dir}/rounds"))
+    write_lines(report.orderBy("rank"), f"{output_dir}/report", F.concat_ws("\t", F.col("score").cast("string"), "node"))
     return report
 
 
@@ -207,7 +212,7 @@ def rank_state_report_job(spark: SparkSession, data_dir: str, output_path: str)
     state = load_rank_state(_state_lines(spark, data_dir).select("line_id", "line"), bad_score=0.0)
     scaled = state.select("line_id", "node", (F.col("score") * g.REPORT_SCALE).alias("score"))
     report = with_position(scaled, [F.col("score").desc(), F.col("node").asc(), F.col("line_id").asc()])
-    write_lines(report, output_path, F.concat_ws("\t", F.col("score").cast("string"), "node"))
+    write_lines(report.orderBy("rank"), output_path, F.concat_ws("\t", F.col("score").cast("string"), "node"))
     return report
 
 
@@ -225,14 +230,8 @@ def link_rank_resume_job(spark: SparkSession, data_dir: str, state_dir: str, rou
     raw = _state_lines(spark, data_dir)
     saved_round = raw.agg(F.max("saved_round")).first()[0] or 0
     state = load_rank_state(raw.dropDuplicates(["line"]).select("line_id", "line"), bad_score=0.5)
-    merged = state.groupBy("node").agg(
-        F.sum("score").alias("score"), F.flatten(F.collect_list("links")).alias("links")
-    )
-    scores, edges = g.rank_inputs(merged)
-    remaining = max(rounds - int(saved_round), 0)
-    if remaining == 0:
-        return scores
-    return g.page_rank(spark, scores, edges, remaining, state_dir, first_round=int(saved_round) + 1)
+    start = g.rank_state(state, state.select(F.col("node").alias("src"), F.explode("links").alias("dst")))
+    return g.node_scores(g.page_rank(start, rounds, state_dir, done=int(saved_round)))
 
 
 def link_rank_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import os
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
@@ -40,16 +41,56 @@ def _toy(spark):
     return spark.createDataFrame(rows, "node string, score double, links array<string>")
 
 
+def _state(graph):
+    return g.rank_state(graph, graph.select(F.col("node").alias("src"), F.explode("links").alias("dst")))
+
+
+def _scores(state):
+    return {r.node: r.score for r in g.node_scores(state).collect()}
+
+
 def test_rank_rounds_of_small_graph(spark, tmp_path):
-    scores, edges = g.rank_inputs(_toy(spark))
-    one = {r.node: r.score for r in g.rank_step(scores, edges).collect()}
+    start = _state(_toy(spark))
+    one = _scores(g.rank_step(start))
     for node, value in {"A": 0.445, "B": 0.445, "C": 1.295, "D": 0.445}.items():
         assert math.isclose(one[node], value, rel_tol=1e-12)
-    twenty = {r.node: r.score for r in g.page_rank(spark, scores, edges, 20, str(tmp_path / "rounds")).collect()}
+    twenty = _scores(g.page_rank(start, 20, str(tmp_path / "rounds")))
     for node, value in {"A": 0.053804538, "B": 0.042902261, "C": 0.079415448, "D": 0.053804538}.items():
         assert math.isclose(twenty[node], value, rel_tol=1e-8)
-    saved = set(os.listdir(tmp_path / "rounds"))
-    assert {f"round={k:02d}" for k in range(21)} | {"edges"} == saved
+    complete = spark.read.parquet(str(tmp_path / "rounds" / "complete")).collect()
+    assert sorted(r.number for r in complete) == list(range(21))
+    for row in complete:
+        saved = spark.read.parquet(str(tmp_path / "rounds" / row.folder)).collect()
+        links = {(r.node, link.dst) for r in saved for link in r.links}
+        assert links == {("A", "B"), ("A", "C"), ("B", "C"), ("C", "A"), ("C", "D")}
+
+
+def test_restart_after_a_round_that_was_cut_short(spark, tmp_path, monkeypatch):
+    """Names, links and scores are made up, with outer spaces, tabs and quotes."""
+    monkeypatch.setattr(g, "LINKS_PER_ROW", 2)
+    rows = [(" A\t", 1.5, ["B|x", "é ", "B|x", "no:de", "'C'", ""]), ("B|x", 1 / 3, [" A\t"]), ("no:de", 1.0, ["B|x"]), ("D\n", 2.0, [])]
+    start = _state(spark.createDataFrame(rows, "node string, score double, links array<string>"))
+    unbroken = _scores(g.page_rank(start, 9, str(tmp_path / "whole")))
+    folder = str(tmp_path / "stopped")
+    third = _scores(g.page_rank(start, 3, folder))
+
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    # Round 4 gets its files but is never declared complete.
+    with monkeypatch.context() as patch:
+        patch.setattr(g, "bucketed", lambda state, key, path, n: state.limit(2).write.parquet(path) or stop())
+        with pytest.raises(RuntimeError):
+            g.continue_ranking(spark, folder, 9)
+    number, state = g.last_round(spark, folder)
+    assert number == 3 and _scores(state) == third
+    assert set(third) == {" A\t", "B|x", "é ", "'C'", "", "D\n"}
+    found = _scores(g.continue_ranking(spark, folder, 9))
+    assert found.keys() == unbroken.keys()
+    assert all(math.isclose(found[k], unbroken[k], rel_tol=1e-12) for k in found)
+    assert g.last_round(spark, folder)[0] == 9
+    expected = _brute_rank({node: (score, links) for node, score, links in rows}, 9)
+    assert all(math.isclose(found[k], expected[k], rel_tol=1e-12) for k in expected)
 
 
 def _brute_rank(nodes, rounds):
@@ -83,6 +124,26 @@ def test_link_rank_matches_sequential(spark, data_root):
     assert all(math.isclose(got[k], expected[k], rel_tol=1e-9) for k in got)
 
 
+def test_restarted_ranking_equals_an_unbroken_one(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    restarted = {r.node: r for r in plans.link_rank_restart(spark, data_dir).collect()}
+    unbroken = {r.node: r.score for r in plans.link_rank(spark, data_dir).collect()}
+    assert restarted.keys() == unbroken.keys()
+    assert all(math.isclose(r.score, unbroken[k], rel_tol=1e-9) for k, r in restarted.items())
+
+
+def test_report_files_are_in_rank_order(spark, data_root, tmp_path):
+    """Several part files, read by name, give the report from the highest score down."""
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    report = plans.rank_state_report_job(spark, os.path.join(data_root, "sf0.01"), str(tmp_path / "report"))
+    spark.conf.unset(merging)
+    parts = sorted(p for p in os.listdir(tmp_path / "report") if p.startswith("part-"))
+    lines = [line for part in parts for line in (tmp_path / "report" / part).read_text(encoding="utf-8").split("\n")[:-1]]
+    expected = [f"{r.score}\t{r.node}" for r in report.orderBy("rank").toPandas().itertuples()]
+    assert len(parts) > 1 and [line.split("\t")[1] for line in lines] == [line.split("\t")[1] for line in expected]
+
+
 def test_state_line_parsing(spark):
     # Made-up saved-state lines for the test.
     lines = ["Category:X\t0.4: a b", "A b\t 0.25 : x_y  z ", "C\tn/a: d", "no colon here", "E\t1.2E-4:", "F 0.5: g"]
