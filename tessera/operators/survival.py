@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.stats import chi2_sf
+from tessera.functions.ties import falling_sums
 
 Z_95 = 1.959964
 MEDIAN_TOLERANCE = 1.5e-8
+NEWTON_STEPS = 500
 
 
 def survival_records(
@@ -155,6 +157,16 @@ def cumulative_hazard(curve: DataFrame, by: Sequence[str], method: str = "neg_lo
     return events.unionByName(tail)
 
 
+def risk_grid(rec: DataFrame, stratum: str) -> DataFrame:
+    """Per stratum a row for every distinct time and group ``g``: events ``d_g`` and records at risk ``n_g``."""
+    here = rec.groupBy(stratum, "g", "time").agg(F.sum("event").alias("d_g"), F.count(F.lit(1)).alias("m_g"))
+    groups = here.select(stratum, "g").distinct()
+    grid = here.select(stratum, "time").distinct().join(groups, stratum)
+    full = grid.join(here, [stratum, "g", "time"], "left").fillna(0, ["d_g", "m_g"])
+    later_first = Window.partitionBy(stratum, "g").orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return full.withColumn("n_g", F.sum("m_g").over(later_first))
+
+
 def _logrank_solve(pdf: pd.DataFrame, by: str) -> pd.DataFrame:
     pdf = pdf.sort_values("g")
     k = len(pdf)
@@ -192,17 +204,8 @@ def logrank_test(records: DataFrame, stratum: str = "study", group: str = "cohor
     final small solve and the chi-square tail run in a grouped pandas step.
     """
     rec = records.where(F.col(group).isNotNull()).select(stratum, F.col(group).alias("g"), "time", "event")
-    here = rec.groupBy(stratum, "g", "time").agg(F.sum("event").alias("d_g"), F.count(F.lit(1)).alias("m_g"))
-    groups = here.select(stratum, "g").distinct()
-    grid = here.select(stratum, "time").distinct().join(groups, stratum)
-    full = grid.join(here, [stratum, "g", "time"], "left").fillna(0, ["d_g", "m_g"])
-    later_first = Window.partitionBy(stratum, "g").orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     at_time = Window.partitionBy(stratum, "time")
-    full = (
-        full.withColumn("n_g", F.sum("m_g").over(later_first))
-        .withColumn("d", F.sum("d_g").over(at_time))
-        .withColumn("n", F.sum("n_g").over(at_time))
-    )
+    full = risk_grid(rec, stratum).withColumn("d", F.sum("d_g").over(at_time)).withColumn("n", F.sum("n_g").over(at_time))
     ev = full.where(F.col("d") > 0)
     oe = ev.groupBy(stratum, "g").agg(
         F.sum("d_g").cast("double").alias("observed"),
@@ -223,3 +226,84 @@ def logrank_test(records: DataFrame, stratum: str = "study", group: str = "cohor
     schema = f"{stratum} string, cohort int, n long, observed double, expected double, chisq double, df int, p_value double"
     return per_group.groupBy(stratum).applyInPandas(lambda pdf: _logrank_solve(pdf, stratum), schema)
 
+
+def has_finite_maximum(events: np.ndarray, at_risk: np.ndarray) -> bool:
+    """Whether the partial likelihood of group effects has a unique finite maximum.
+
+    Rows are times and columns are groups. A group with an event is compared with
+    all groups at risk then. The maximum is unique and finite if and only if such
+    comparisons lead from every group to every other.
+    """
+    reach = np.eye(events.shape[1], dtype=bool) | ((events > 0).T.astype(float) @ (at_risk > 0) > 0)
+    for _ in range(len(reach)):
+        reach = reach.astype(float) @ reach > 0
+    return bool(reach.all())
+
+
+def partial_likelihood(effects: np.ndarray, events: np.ndarray, at_risk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and information of the log partial likelihood, with Efron's treatment of ties.
+
+    With d events at a time, the r-th of them leaves the risk set reduced by
+    r/d of the events' own weight.
+    """
+    weights = np.exp(effects - effects.max())
+    risk, tied = at_risk * weights, events * weights
+    d, whole, part = events.sum(axis=1), risk.sum(axis=1), tied.sum(axis=1)
+    first, second = falling_sums(d * whole / part, d)
+    # Sums over r of 1/s, (r/d)/s, 1/s^2, (r/d)/s^2 and (r/d)^2/s^2, s being the reduced weight.
+    a0, b0 = first * d / part, second * (d / part) ** 2
+    a1 = (whole * a0 - d) / part
+    b1 = (whole * b0 - a0) / part
+    b2 = (whole * b1 - a1) / part
+    share = risk * a0[:, None] - tied * a1[:, None]
+    mixed = (risk * b1[:, None]).T @ tied
+    products = (risk * b0[:, None]).T @ risk - mixed - mixed.T + (tied * b2[:, None]).T @ tied
+    return (events - share).sum(axis=0), np.diag(share.sum(axis=0)) - products
+
+
+def fit_hazard_ratios(events: np.ndarray, at_risk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log hazard ratios to the first group and their standard errors, by Newton's method; NaN without a unique maximum."""
+    groups = events.shape[1]
+    if not has_finite_maximum(events, at_risk):
+        return np.full(groups - 1, np.nan), np.full(groups - 1, np.nan)
+    effects = np.zeros(groups)
+    for _ in range(NEWTON_STEPS):
+        gradient, information = partial_likelihood(effects, events, at_risk)
+        step = np.linalg.solve(information[1:, 1:], gradient[1:])
+        if np.abs(step).max() < 1e-10:
+            return effects[1:], np.sqrt(np.diag(np.linalg.inv(information[1:, 1:])))
+        effects[1:] += step / max(1.0, np.abs(step).max())
+    raise ArithmeticError(f"hazard ratios did not settle in {NEWTON_STEPS} steps")
+
+
+def hazard_ratios(records: DataFrame, stratum: str = "study", group: str = "cohort", z: float = Z_95) -> DataFrame:
+    """Proportional-hazards regression per stratum: each group's hazard relative to the smallest group's.
+
+    The baseline has ratio 1 and no limits. If the likelihood has no unique finite
+    maximum, as with a group without events, the other groups have nulls.
+    Strata with one group give no rows. Subjects are counted per time and group
+    first, so the fit of a stratum reads as many rows as it has distinct event
+    times and groups, and its cost doesn't grow with tied events.
+    """
+    rec = records.where(F.col(group).isNotNull()).select(stratum, F.col(group).alias("g"), "time", "event")
+    sizes = rec.groupBy(stratum, "g").agg(F.count(F.lit(1)).alias("n"), F.sum("event").alias("events"))
+    other = F.count(F.lit(1)).over(Window.partitionBy(stratum)) > 1
+    sizes = sizes.withColumn("other", other).where("other").drop("other")
+    died = F.sum("d_g").over(Window.partitionBy(stratum, "time"))
+    times = risk_grid(rec, stratum).withColumn("d", died).where("d > 0").select(F.col(stratum).alias("s"), "g", "time", "d_g", "n_g")
+
+    def fit(key: tuple, counts: pd.DataFrame, deaths: pd.DataFrame) -> pd.DataFrame:
+        counts = counts.sort_values("g")
+        cells = deaths.pivot(index="time", columns="g", values=["d_g", "n_g"])
+        events, at_risk = (cells[name].to_numpy(float) if len(deaths) else np.zeros((0, len(counts))) for name in ("d_g", "n_g"))
+        effects, errors = fit_hazard_ratios(events, at_risk) if len(counts) else (np.zeros(0), np.zeros(0))
+        ratio, error = (np.append(first, found)[: len(counts)] for first, found in ((1.0, np.exp(effects)), (np.nan, errors)))
+        limits = (ratio * np.exp(-z * error), ratio * np.exp(z * error))
+        columns = [counts[stratum], counts["g"], counts["n"], counts["events"], ratio, error, *limits]
+        return pd.DataFrame(dict(enumerate(columns)))
+
+    kind = records.schema[stratum].dataType.simpleString()
+    schema = f"{stratum} {kind}, cohort int, n long, events long, hazard_ratio double, std_err double, lower double, upper double"
+    fitted = sizes.groupBy(stratum).cogroup(times.groupBy("s")).applyInPandas(fit, schema)
+    numbers = [F.nanvl(F.col(name), F.lit(None).cast("double")).alias(name) for name in ("hazard_ratio", "std_err", "lower", "upper")]
+    return fitted.select(stratum, "cohort", "n", "events", *numbers)

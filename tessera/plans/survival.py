@@ -190,6 +190,11 @@ def logrank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.logrank_test(_records(spark, data_dir))
 
 
+def cohort_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hazard of each cohort relative to the study's first one, with 95% limits."""
+    return sv.hazard_ratios(_records(spark, data_dir))
+
+
 def cumulative_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     """-ln S(t) of cohort 1 at event times, extended to week 250."""
     return sv.cumulative_hazard(_cohort_1_curve(spark, data_dir), ["study"], extend_to=HAZARD_HORIZON)

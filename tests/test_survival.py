@@ -2,9 +2,11 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.ties import falling_sums
 from tessera.operators import survival as sv
 
 GROUP_A = "6 6 6 6+ 7 9+ 10 10+ 11+ 13 16 17+ 19+ 20+ 22 23 25+ 32+ 32+ 34+ 35+".split()
@@ -109,3 +111,54 @@ def test_approximate_quartiles_are_observed_and_close_in_rank(spark, data_root):
             lo = sum(v < q for v in values)
             hi = sum(v <= q for v in values)
             assert lo - 0.01 * m <= p * m <= hi + 0.01 * m
+
+
+def test_sums_over_ties_equal_adding_up():
+    x, d = np.array([1.0, 3.5, 50.0, 1e5, 2e4 + 0.5, 1e9]), np.array([1, 3, 50, 30_000, 20_000, 5])
+    for found, power in zip(falling_sums(x, d), (1, 2)):
+        expected = [math.fsum(1 / (a - r) ** power for r in range(n)) for a, n in zip(x, d)]
+        assert found == pytest.approx(expected, rel=1e-12)
+
+
+def plain_likelihood(effects, times):
+    """Log partial likelihood with Efron's ties, term by term. ``times`` holds (events, at risk) per group."""
+    total = 0.0
+    for events, at_risk in times:
+        d, weights = sum(events), np.exp(effects)
+        total += events @ effects - sum(math.log((at_risk - r / d * events) @ weights) for r in range(d))
+    return total
+
+
+def test_hazard_ratios_are_at_the_top_of_the_likelihood():
+    rng = np.random.default_rng(2)
+    at_risk = np.sort(rng.integers(40, 200, (30, 3)), axis=0)[::-1]
+    events = rng.binomial(at_risk // 8, [0.2, 0.4, 0.7])
+    events[0] += 1
+    keep = events.sum(axis=1) > 0
+    effects, errors = sv.fit_hazard_ratios(events[keep].astype(float), at_risk[keep].astype(float))
+    times, best, h = list(zip(events[keep], at_risk[keep])), np.append(0, effects), 1e-3
+    top = plain_likelihood(best, times)
+    curvature = np.zeros((2, 2))
+    for i in range(2):
+        for j in range(2):
+            step = [np.eye(3)[k + 1] * h for k in (i, j)]
+            assert plain_likelihood(best + step[0], times) < top > plain_likelihood(best - step[0], times)
+            signs = ((1, 1, 1), (1, -1, -1), (-1, 1, -1), (-1, -1, 1))
+            curvature[i, j] = -sum(s * plain_likelihood(best + a * step[0] + b * step[1], times) for a, b, s in signs) / (4 * h * h)
+    assert errors == pytest.approx(np.sqrt(np.diag(np.linalg.inv(curvature))), rel=1e-4)
+
+
+def test_hazard_ratio_of_two_small_cohorts(spark):
+    rows = [("a", 1, 1, 1), ("a", 1, 3, 1), ("a", 1, 4, 0), ("a", 2, 1, 1), ("a", 2, 2, 1), ("a", 2, 3, 1)]
+    rows += [("quiet", 1, 1, 1), ("quiet", 2, 2, 0), ("alone", 1, 1, 1), ("none", 1, 1, 0), ("none", 2, 1, 0)]
+    rows += [("apart", 1, 1, 1), ("apart", 2, 2, 1), ("apart", None, 2, 1)]
+    rows = [(i, study, cohort, float(time), delta) for i, (study, cohort, time, delta) in enumerate(rows)]
+    table = spark.createDataFrame(rows, "obs_id long, study string, cohort int, time double, delta int")
+    found = {(r.study, r.cohort): r for r in sv.hazard_ratios(sv.survival_records(table)).collect()}
+    assert set(found) == {(s, c) for s in ("a", "quiet", "none", "apart") for c in (1, 2)}
+    second = found["a", 2]
+    assert (round(second.hazard_ratio, 6), round(second.std_err, 6), second.n, second.events) == (2.181943, 0.936663, 3, 3)
+    assert second.lower == pytest.approx(second.hazard_ratio * math.exp(-1.959964 * second.std_err))
+    for study in ("a", "quiet", "none", "apart"):
+        assert tuple(found[study, 1])[4:] == (1.0, None, None, None)
+        assert study == "a" or tuple(found[study, 2])[4:] == (None,) * 4
