@@ -57,6 +57,61 @@ GROUP BY ip, day
 """
 
 
+_TIME = r"\[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
+
+_TIMED_LINES = rf"""
+    SELECT DISTINCT log_file, byte_offset, regexp_extract(line, '^([0-9.]+)[ \t\n\x0B\f\r]', 1) AS ip,
+           epoch(try_strptime(regexp_extract(line, '{_TIME}', 1), '%d/%b/%Y:%H:%M:%S %z')) AS second
+    FROM access_lines
+"""
+
+CLIENT_VISITS_SQL = f"""
+WITH hits AS (SELECT ip, second FROM ({_TIMED_LINES}) WHERE ip <> '' AND second IS NOT NULL),
+gaps AS (SELECT *, second - lag(second) OVER (PARTITION BY ip ORDER BY second) AS gap FROM hits),
+runs AS (SELECT *, count(*) FILTER (gap IS NULL OR gap > {logs.VISIT_GAP}) OVER (
+             PARTITION BY ip ORDER BY second RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM gaps)
+SELECT ip, make_timestamp(CAST(min(second) AS BIGINT) * 1000000) AS started_at,
+       make_timestamp(CAST(max(second) AS BIGINT) * 1000000) AS ended_at, count(*) AS hits
+FROM runs GROUP BY ip, run
+"""
+
+CLIENT_PEAK_HOUR_SQL = f"""
+WITH hits AS (SELECT ip, second FROM ({_TIMED_LINES}) WHERE ip <> '' AND second IS NOT NULL),
+spans AS (SELECT ip, second, count(*) OVER (
+              PARTITION BY ip ORDER BY second RANGE BETWEEN CURRENT ROW AND 3599 FOLLOWING) AS n FROM hits)
+SELECT ip, count(*) AS hits, max(n) AS peak_hits,
+       make_timestamp(CAST(-max(struct_pack(n := n, before := -second)).before AS BIGINT) * 1000000) AS peak_start
+FROM spans GROUP BY ip
+"""
+
+LATE_LINE_SHARE_SQL = f"""
+SELECT log_file, count(*) AS lines, count(second) AS timed_lines,
+       CASE WHEN any_value(start) IS NOT NULL THEN count(*) FILTER (second <= start - 3600) END AS late_lines,
+       CASE WHEN any_value(start) IS NOT NULL AND count(second) > 0
+            THEN count(*) FILTER (second <= start - 3600) / count(second) END AS late_share
+FROM (SELECT *, epoch(try_cast(regexp_extract(log_file, '{FILE_DAY}', 1) AS DATE)) AS start FROM ({_TIMED_LINES}))
+GROUP BY log_file
+"""
+
+_FIELD = r"""([^" \t\n\x0B\f\r]+)"""
+_REQUEST = (
+    rf"""^{_FIELD}[ \t\n\x0B\f\r]{_FIELD} {_FIELD} {_TIME} "{_FIELD} {_FIELD} {_FIELD}" ([0-9]{{3}}) ([0-9]+|-) "([^"]*)" "([^"]*)"$"""
+)
+
+ACCESS_LOG_TABLE_SQL = f"""
+WITH fields AS (
+    SELECT log_file, byte_offset, regexp_extract(line, '{_REQUEST}', ['address', 'ident', 'username', 'at', 'method',
+           'path', 'protocol', 'status', 'bytes', 'referrer', 'agent']) AS f
+    FROM (SELECT DISTINCT log_file, byte_offset, line FROM access_lines) WHERE regexp_matches(line, '{_REQUEST}'))
+SELECT log_file, byte_offset, f.address, nullif(f.username, '-') AS username,
+       make_timestamp(CAST(epoch(try_strptime(f.at, '%d/%b/%Y:%H:%M:%S %z')) AS BIGINT) * 1000000) AS requested_at,
+       f.method, f.path, f.protocol, CAST(f.status AS INTEGER) AS status, try_cast(f.bytes AS BIGINT) AS bytes,
+       nullif(f.referrer, '-') AS referrer, nullif(f.agent, '-') AS agent
+FROM fields
+WHERE try_strptime(f.at, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL AND (f.bytes = '-' OR try_cast(f.bytes AS BIGINT) IS NOT NULL)
+"""
+
+
 def _access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "access_lines").select("log_file", "byte_offset", "line")
 
@@ -120,7 +175,7 @@ def busiest_clients_ranked_job(
     counts = logs.frequent_keys(logs.count_by_key(logs.client_ips(lines)), threshold, inclusive=True)
     write_pairs(counts, counts_path, "hits", "ip")
     ranked = logs.rank_by_count(read_counts(spark, counts_path, key="ip", count="hits"))
-    write_lines(ranked, output_path, F.concat_ws("\t", "ip", F.col("hits").cast("string")))
+    write_lines(ranked.orderBy("rank"), output_path, F.concat_ws("\t", "ip", F.col("hits").cast("string")))
     return logs.rank_by_count(_read_ip_hits(spark, output_path))
 
 
@@ -154,3 +209,36 @@ def frequent_clients_approx(
     ips = logs.client_ips(_access_lines(spark, data_dir))
     estimates = sketches.heavy_hitters(ips, "ip", capacity, name="hits")
     return estimates.where(F.col("hits") >= threshold)
+
+
+def access_log_table_job(spark: SparkSession, access_lines_path: str, output_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the log as a typed table at ``output_path``, and return its requests and its quarantined lines.
+
+    Both are partitions of one table (``well_formed`` true or false), so the
+    log is read once and no line can be lost between them.
+    """
+    parsed = logs.parse_requests(spark.read.parquet(access_lines_path))
+    parsed.write.partitionBy("well_formed").parquet(output_path)
+    table = spark.read.schema(parsed.schema).parquet(output_path)
+    requests = table.where("well_formed").select(*logs.LINE_KEY, *logs.REQUEST_COLUMNS)
+    return requests, table.where("NOT well_formed").select(*logs.LINE_KEY, "line")
+
+
+def access_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per well-formed request; all other lines go to quarantine."""
+    return access_log_table_job(spark, table_path(data_dir, "access_lines"), fresh_path(spark, "access_log"))[0]
+
+
+def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each client: hits with no more than 30 minutes between them."""
+    return logs.client_visits(_access_lines(spark, data_dir))
+
+
+def client_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most hits of each client within any 60 minutes, and when."""
+    return logs.peak_spans(_access_lines(spark, data_dir))
+
+
+def late_line_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each log file's lines that are an hour or more older than the file's day."""
+    return logs.late_share(_access_lines(spark, data_dir))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import logs, sketches
+from tessera.plans import access_log
 from tessera.sources.text import read_counts, write_pairs
 from tessera.streaming.client_hits import run_client_hits_stream, start_client_hits_stream, read_published
 
@@ -88,3 +89,65 @@ def test_stream_resumes_without_loss_or_double_count(spark, data_root):
     expected = logs.count_by_key(logs.client_ips(src))
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, expected.collect()))
     assert sorted(map(tuple, read_published(spark, state).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def at(day, time):
+    return f"[{day}/Mar/2024:{time} +0000]"
+
+
+def visits_of(spark, lines):
+    found = logs.client_visits(lines_frame(spark, lines)).selectExpr("ip", "CAST(started_at AS STRING)", "CAST(ended_at AS STRING)", "hits")
+    return sorted(map(tuple, found.collect()))
+
+
+def test_visits_join_at_exactly_thirty_minutes_and_across_hours(spark):
+    # Made-up log lines for the test, out of order, with times in two zones.
+    lines = [f"1.1.1.1 - - {at('02', t)} x" for t in ("00:15:00", "23:10:00", "23:40:00", "23:40:00")]
+    lines += [f"1.1.1.1 - - {at('03', '00:10:00')} x", f"1.1.1.1 - - {at('03', '00:40:01')} x", "2.2.2.2 [03/Mar/2024:01:00:00 +0130]"]
+    lines += ["2.2.2.2 [31/Feb/2024:00:00:00 +0000] [01/Mar/2024:00:00:00 +0000]", "2.2.2.2 none", "host [01/Mar/2024:00:00:00 +0000]", None]
+    assert visits_of(spark, lines) == [
+        ("1.1.1.1", "2024-03-02 00:15:00", "2024-03-02 00:15:00", 1),
+        ("1.1.1.1", "2024-03-02 23:10:00", "2024-03-03 00:10:00", 4),
+        ("1.1.1.1", "2024-03-03 00:40:01", "2024-03-03 00:40:01", 1),
+        ("2.2.2.2", "2024-03-02 23:30:00", "2024-03-02 23:30:00", 1),
+    ]
+
+
+def test_a_busy_address_takes_few_rows_an_hour(spark):
+    """Its hits are counted per second, so an hour has 3600 rows at most before visits are formed."""
+    lines = spark.range(40_000).selectExpr(
+        "'f' AS log_file", "id AS byte_offset",
+        "concat('1.1.1.1 [01/Mar/2024:10:0', id % 10, ':', lpad(id % 60, 2, '0'), ' +0000]') AS line")
+    assert logs.hits_per_second(lines).count() <= 600
+    assert [(r.hits, r.ip) for r in logs.client_visits(lines).collect()] == [(40_000, "1.1.1.1")]
+
+
+def test_peak_hour_may_start_at_any_second(spark):
+    lines = [f"1.1.1.1 {at('01', t)}" for t in ("10:00:00", "10:30:00", "11:00:00")]
+    lines += [f"2.2.2.2 {at('01', t)}" for t in ("22:00:00", "23:30:10", "23:59:59", "23:59:59")] + [f"2.2.2.2 {at('02', '00:30:09')}"]
+    found = logs.peak_spans(lines_frame(spark, lines)).selectExpr("ip", "hits", "peak_hits", "CAST(peak_start AS STRING)").collect()
+    assert sorted(map(tuple, found)) == [("1.1.1.1", 3, 2, "2024-03-01 10:00:00"), ("2.2.2.2", 5, 4, "2024-03-01 23:30:10")]
+
+
+def test_lines_exactly_an_hour_early_are_late(spark):
+    rows = [("a-2024-03-02", 0, "x [01/Mar/2024:23:00:00 +0000]"), ("a-2024-03-02", 1, "x [01/Mar/2024:23:00:01 +0000]"),
+            ("a-2024-03-02", 1, "x [01/Mar/2024:23:00:01 +0000]"), ("a-2024-03-02", 2, None), ("a-2024-02-31", 0, f"x {at('01', '00:00:00')}"),
+            ("b-2024-03-02", 0, "")]
+    frame = spark.createDataFrame(rows, "log_file string, byte_offset long, line string")
+    assert sorted(map(tuple, logs.late_share(frame).collect())) == [
+        ("a-2024-02-31", 1, 1, None, None), ("a-2024-03-02", 3, 2, 1, 0.5), ("b-2024-03-02", 1, 0, 0, None)]
+
+
+def test_requests_and_quarantine_are_all_physical_lines(spark, data_root, tmp_path):
+    # Made-up log lines for the test: well-formed ones first.
+    time = at("01", "10:00:00")
+    good = [f'host.example - ann {time} "GET /é?a=1 HTTP/1.1" 200 12 "-" "Agent [1] \n x"', f'::1\t- - {time} "A B C" 999 - "" ""']
+    bad = [None, "", good[0] + " ", good[0] + "\n", good[0].replace("ann", "a b"), good[0].replace("12", "9" * 20), good[0].replace(" 200", "  200"),
+           good[0].replace("01/Mar", "31/Feb"), good[0].replace("Mar", "Mrz"), good[0].replace("GET ", ""), good[0].replace("[1]", '"'), "host.example - ann"]
+    lines_frame(spark, good + bad + [None]).union(lines_frame(spark, good)).write.parquet(f"{tmp_path}/lines")
+    requests, quarantine = access_log.access_log_table_job(spark, f"{tmp_path}/lines", f"{tmp_path}/table")
+    found = {r.byte_offset: r for r in requests.collect()}
+    assert sorted(found) == [0, 1]
+    assert found[0][2:4] == ("host.example", "ann") and found[0][5:] == ("GET", "/é?a=1", "HTTP/1.1", 200, 12, None, "Agent [1] \n x")
+    assert found[1][2:4] == ("::1", None) and found[1][5:] == ("A", "B", "C", 999, None, "", "")
+    assert {r.byte_offset: r.line for r in quarantine.collect()} == {i + 2: line for i, line in enumerate(bad + [None])}
