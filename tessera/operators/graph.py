@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import materialize, shuffle_partitions
@@ -67,6 +67,24 @@ def page_links(lines: DataFrame, line: str = "line") -> DataFrame:
     return page_titles(lines, line).withColumn("links", extract_links(F.col(line)))
 
 
+def wanted_pages(lines: DataFrame) -> DataFrame:
+    """Link targets that no line is named after, with the titles that link to them and all their links.
+
+    Names compare with spaces as ``_``; a target ends at the first ``|``. Links are
+    counted per target and title first, so a very common target costs no task of its own.
+    """
+
+    def underscored(name: Column) -> Column:
+        return F.replace(name, F.lit(" "), F.lit("_"))
+
+    links = page_links(lines).select(underscored(F.col("title")).alias("title"), F.explode("links").alias("link"))
+    targets = links.select("title", F.substring_index("link", "|", 1).alias("page")).where("page <> '' AND NOT contains(page, ':')")
+    per_title = targets.groupBy("page", "title").agg(F.count(F.lit(1)).alias("n"))
+    counted = per_title.groupBy("page").agg(F.count(F.lit(1)).alias("linking_pages"), F.sum("n").alias("links"))
+    named = lines.where(F.contains("line", F.lit(","))).select(underscored(F.substring_index("line", ",", 1)).alias("page"))
+    return counted.join(named.distinct(), "page", "left_anti")
+
+
 def build_graph(pages: DataFrame, key: str = "title") -> DataFrame:
     """One node per title: ``score`` = its number of records (a repeated
     record counts again) and ``links`` = all its links, sorted."""
@@ -162,6 +180,20 @@ def bucketed(df: DataFrame, key: str, path: str, buckets: int) -> DataFrame:
     return spark.table(table)
 
 
+def rank_sources(state: DataFrame, top: int = 5, damping: float = DAMPING, base: float = BASE) -> DataFrame:
+    """For each page the ``top`` titles that give it most of its score in the round after ``state``.
+
+    Contributions compare after rounding to 12 decimals, ties in byte order of the title.
+    """
+    sent = state.select(F.col("node").alias("source"), (F.col("score") / F.col("out_degree")).alias("share"), F.explode("links").alias("link"))
+    contribution = F.lit(damping) * F.col("share") * F.col("link.times")
+    given = sent.select(F.col("link.dst").alias("page"), "source", contribution.alias("contribution")).where("NOT contains(page, ':')")
+    rank = F.row_number().over(Window.partitionBy("page").orderBy(F.round("contribution", 12).desc(), "source"))
+    first = given.withColumn("rank", rank).where(F.col("rank") <= top)
+    scores = node_scores(rank_step(state, damping, base)).withColumnRenamed("node", "page")
+    return first.join(scores, "page").select("page", "rank", "source", "contribution", "score")
+
+
 def save_round(state: DataFrame, number: int, state_dir: str) -> DataFrame:
     """Save a round below ``state_dir`` and return it as read back.
 

@@ -5,9 +5,9 @@ ASCII punctuation characters (so ``don't`` becomes ``dont`` before stop words
 are looked up), delete ASCII digits, lower-case, delete whole-word stop words
 and junk words, optionally stem, and turn whitespace runs into one space.
 
-Stemming is the one step Spark has no built-in for. The term matrix counts
-raw tokens first and stems each distinct token once, in Arrow batches, then
-re-aggregates by stem; only the text-producing job stems inside documents.
+Stemming is the one step Spark has no built-in for. The term matrix stems the
+tokens in Arrow batches, each distinct one of a batch once, before it counts
+them, so a common token needs no join and no task of its own.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,7 +102,9 @@ def stem_text(texts: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.StringType())
 def stem_word(words: pd.Series) -> pd.Series:
-    return words.map(porter2_stem)
+    """The stem of every word; each distinct word of the batch is stemmed once."""
+    places, distinct = pd.factorize(words)
+    return pd.Series(np.array([porter2_stem(word) for word in distinct], dtype=object)[places])
 
 
 def clean_corpus(docs: DataFrame, stem: bool = False, text: str = "text") -> DataFrame:
@@ -112,27 +115,14 @@ def clean_corpus(docs: DataFrame, stem: bool = False, text: str = "text") -> Dat
     return docs.select("doc_id", collapse_whitespace(cleaned).alias(text))
 
 
-def token_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(doc_id, token, n)`` over the cleaned, collapsed text of each document."""
-    tokens = docs.select(
-        "doc_id", F.explode(F.split(collapse_whitespace(clean_text(F.col(text))), " ")).alias("token")
-    ).where(F.col("token") != "")
-    return tokens.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("n"))
-
-
 def doc_term_matrix(docs: DataFrame, stem: bool = True, min_len: int = MIN_TERM_LENGTH, text: str = "text") -> DataFrame:
-    """Sparse ``(doc_id, term, n)`` counts; terms shorter than ``min_len`` code
-    points (after stemming) are dropped."""
-    counts = token_counts(docs, text)
+    """Sparse ``(doc_id, term, n)`` counts over the cleaned text of each document; terms shorter than
+    ``min_len`` code points (after stemming) are dropped."""
+    tokens = docs.select("doc_id", F.explode(F.split(collapse_whitespace(clean_text(F.col(text))), " ")).alias("term"))
+    tokens = tokens.where(F.col("term") != "")
     if stem:
-        # Written once: the vocabulary and the join both read the raw counts,
-        # and the text cleaning is the expensive part of producing them.
-        counts = materialize(counts, "raw-token-counts")
-        vocabulary = counts.select("token").distinct().withColumn("term", stem_word(F.col("token")))
-        counts = counts.join(vocabulary, "token").groupBy("doc_id", "term").agg(F.sum("n").alias("n"))
-    else:
-        counts = counts.withColumnRenamed("token", "term")
-    return counts.where(F.length("term") >= min_len).select("doc_id", "term", F.col("n").cast("long").alias("n"))
+        tokens = tokens.withColumn("term", stem_word("term"))
+    return tokens.where(F.length("term") >= min_len).groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def dense_matrix(dtm: DataFrame, docs: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -234,3 +224,62 @@ def term_associations(
     return scored.where((F.col("corr") >= min_corr) & ~F.isnan("corr")).select(
         "term", "other", F.round("corr", 2).alias("corr")
     )
+
+
+def cooccurring_terms(dtm: DataFrame, kept: DataFrame, top: int = 5) -> DataFrame:
+    """For each ``kept`` term the ``top`` terms it shares most documents with, ties in byte order.
+
+    This is the product of the kept terms' columns with the whole matrix.
+    ``kept`` terms must be found in a large part of the documents. An average document then
+    holds most of them, so they are few, and each document carries them as a list
+    to its other terms. Counts are added up in each task before the shuffle,
+    and only the first ``top`` of each task go on to the ranking.
+    """
+    own = dtm.join(F.broadcast(kept.select("term")), "term", "left_semi").groupBy("doc_id").agg(F.collect_list("term").alias("kept"))
+    pairs = dtm.join(own, "doc_id").select(F.explode("kept").alias("term"), F.col("term").alias("other")).where("term <> other")
+    shared = pairs.groupBy("term", "other").agg(F.count(F.lit(1)).alias("shared_docs"))
+    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.col("shared_docs").desc(), "other"))
+    return shared.withColumn("rank", rank).where(F.col("rank") <= top).select("term", "rank", "other", "shared_docs")
+
+
+def _surprise(observed: Column, expected: Column) -> Column:
+    """Part of a log-likelihood ratio: ``observed * ln(observed / expected)``, 0 if nothing was observed."""
+    return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
+
+
+def _score(*parts: tuple[Column, Column]) -> Column:
+    """Twice the log-likelihood ratio of observed and expected counts, to two decimals and never -0.0."""
+    return F.round(2 * sum((_surprise(*part) for part in parts[1:]), _surprise(*parts[0])), 2) + F.lit(0.0)
+
+
+def key_terms(dtm: DataFrame, collections: DataFrame) -> DataFrame:
+    """How far each term's frequency in a collection is from what the whole corpus predicts.
+
+    ``collections`` gives the ``collection`` of each ``doc_id``. Counts are added up
+    per collection and term first; totals are sums of these.
+    """
+    own = dtm.join(collections, "doc_id").groupBy("collection", "term").agg(F.sum("n").alias("freq"))
+    own = materialize(own, "collection-terms")
+    sizes = own.groupBy("collection").agg(F.sum("freq").alias("size"))
+    total = own.agg(F.sum("freq")).first()[0] or 0
+    counts = own.join(own.groupBy("term").agg(F.sum("freq").alias("everywhere")), "term").join(F.broadcast(sizes), "collection")
+    a, both = F.col("freq"), F.col("everywhere")
+    expected = F.col("size") * both / F.lit(float(total))
+    return counts.select("collection", "term", "freq", expected.alias("expected"), _score((a, expected), (both - a, both - expected)).alias("score"))
+
+
+def neighbour_terms(docs: DataFrame, min_len: int = MIN_TERM_LENGTH) -> DataFrame:
+    """Ordered pairs of neighbouring terms in cleaned, stemmed ``docs`` (``doc_id``, ``text``), with their log-likelihood ratio.
+
+    Terms shorter than ``min_len`` are dropped before pairs are formed.
+    """
+    terms = docs.select(F.filter(F.split("text", " "), lambda term: F.length(term) >= min_len).alias("t"))
+    ahead = F.arrays_zip(F.slice("t", 1, F.size("t") - 1).alias("first"), F.slice("t", 2, F.size("t")).alias("second"))
+    pairs = terms.where(F.size("t") > 1).select(F.inline(ahead)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    pairs = materialize(pairs, "term-pairs")
+    total = F.lit(float(pairs.agg(F.sum("n")).first()[0] or 0))
+    for side, name in (("first", "f"), ("second", "s")):
+        pairs = pairs.join(pairs.groupBy(side).agg(F.sum("n").alias(name)), side)
+    n, f, s = (F.col(name) for name in "nfs")
+    cells = ((n, f * s / total), (f - n, f * (total - s) / total), (s - n, (total - f) * s / total), (total - f - s + n, (total - f) * (total - s) / total))
+    return pairs.select("first", "second", "n", (f * s / total).alias("expected"), _score(*cells).alias("score"))

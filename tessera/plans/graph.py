@@ -89,6 +89,17 @@ FROM ({_STATE})
 """
 
 
+WANTED_PAGES_SQL = f"""
+WITH targets AS (
+    SELECT replace(title, ' ', '_') AS title, split_part(link, '|', 1) AS page
+    FROM (SELECT title, unnest(links) AS link FROM ({_LINKS})))
+SELECT page, count(DISTINCT title) AS linking_pages, count(*) AS links FROM targets
+WHERE page <> '' AND NOT contains(page, ':')
+  AND page NOT IN (SELECT replace(split_part(line, ',', 1), ' ', '_') FROM wiki_lines WHERE contains(line, ','))
+GROUP BY page
+"""
+
+
 def _wiki(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "wiki_lines").select("line_id", "line")
 
@@ -165,6 +176,17 @@ def link_rank_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_rank_job(spark, data_dir, fresh_path(spark, "link_rank_normalized"), normalize_titles=True)
 
 
+def link_rank_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five linking pages that give each page most of its final score."""
+    before_last = g.page_rank(_wiki_state(spark, data_dir), ROUNDS - 1, fresh_path(spark, "link_rank_sources"))
+    return g.rank_sources(before_last)
+
+
+def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that are linked to but have no record."""
+    return g.wanted_pages(_wiki(spark, data_dir))
+
+
 def rank_report(ranks: DataFrame, scale: float = g.REPORT_SCALE) -> DataFrame:
     """Scaled scores with their place, highest first, ties by node."""
     scaled = ranks.select("node", (F.col("score") * scale).alias("score"))

@@ -2,12 +2,15 @@
 
 Every ``corpus_files`` row is a document named by its ``file_path``; empty
 files count as documents and copies stay separate. The cleaned, stemmed
-document-term matrix is persisted once per corpus and session, and every
-term query reads that table.
+document-term matrix is saved once per session and state of the corpus, and every
+term query reads that table. So is the tree of the clustered terms. If the corpus's
+files change, both are built anew.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,36 +63,34 @@ WHERE length(term) >= {tx.MIN_TERM_LENGTH}
 GROUP BY doc_id, term
 """
 
-_MATRICES: dict[tuple[str, str], tuple[str, int]] = {}
+_SAVED: dict[tuple[str, ...], str] = {}
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "corpus_files").select(F.col("file_path").alias("doc_id"), "text")
 
 
-def persist_term_matrix(docs: DataFrame, path: str) -> int:
-    """Build the stemmed document-term matrix, write it to ``path`` and return
-    the number of documents (empty ones included)."""
-    tx.doc_term_matrix(docs).write.parquet(path)
-    return docs.count()
+def corpus_state(spark: SparkSession, data_dir: str) -> str:
+    """A checksum of the names, sizes and times of the corpus's files."""
+    found = load_table(spark, data_dir, "corpus_files").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = found.distinct().agg(F.count(F.lit(1)), F.sum(F.xxhash64(*found.columns).cast("decimal(38,0)"))).first()
+    return f"{files[0]}:{files[1]}"
 
 
-def build_term_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Build and persist the matrix of the corpus in ``data_dir``; later term
-    queries in this session read this table instead of rebuilding it."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "corpus_files"))
-    path = fresh_path(spark, "doc_term_matrix")
-    _MATRICES[key] = (path, persist_term_matrix(_documents(spark, data_dir), path))
-    return spark.read.parquet(path), _MATRICES[key][1]
+def saved(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame], anew: bool = False) -> DataFrame:
+    """Table ``name`` of the corpus as it is now, built and written if this session has none yet (or ``anew``)."""
+    key = (spark.sparkContext.applicationId, table_path(data_dir, "corpus_files"), corpus_state(spark, data_dir), name)
+    if anew or key not in _SAVED:
+        path = fresh_path(spark, name)
+        build().write.parquet(path)
+        _SAVED[key] = path
+    return spark.read.parquet(_SAVED[key])
 
 
-def term_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """(persisted matrix, number of documents), built on first use."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "corpus_files"))
-    if key not in _MATRICES:
-        return build_term_matrix(spark, data_dir)
-    path, n_docs = _MATRICES[key]
-    return spark.read.parquet(path), n_docs
+def term_matrix(spark: SparkSession, data_dir: str, anew: bool = False) -> tuple[DataFrame, int]:
+    """The saved document-term matrix, and the number of documents, empty ones included."""
+    docs = _documents(spark, data_dir)
+    return saved(spark, data_dir, "doc_term_matrix", lambda: tx.doc_term_matrix(docs), anew), docs.count()
 
 
 def corpus_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +104,8 @@ def corpus_stem(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and persist the sparse document-term matrix."""
-    return build_term_matrix(spark, data_dir)[0]
+    """Build and save the sparse document-term matrix."""
+    return term_matrix(spark, data_dir, anew=True)[0]
 
 
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,17 +190,41 @@ def term_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pruned(spark, data_dir)[1]
 
 
+def _ward_tree(spark: SparkSession, data_dir: str, anew: bool = False) -> DataFrame:
+    def build() -> DataFrame:
+        index, dist, _ = _pruned(spark, data_dir)
+        return cl.ward_linkage(spark, dist, index.select("term"))
+
+    return saved(spark, data_dir, "ward_tree", build, anew)
+
+
 def ward_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ward merges of the pruned terms on unsquared distances."""
-    index, dist, _ = _pruned(spark, data_dir)
-    return cl.ward_linkage(spark, dist, index.select("term"))
+    """Ward merges of the pruned terms on unsquared distances, built and saved."""
+    return _ward_tree(spark, data_dir, anew=True)
 
 
 def term_clusters_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Ward tree of the pruned terms cut into 5 clusters."""
-    index, dist, _ = _pruned(spark, data_dir)
-    merges = materialize(cl.ward_linkage(spark, dist, index.select("term")), "ward-tree")
-    return cl.cut_tree(merges, index.select("term"), CUT_CLUSTERS)
+    """The saved Ward tree of the pruned terms cut into 5 clusters."""
+    _, stats, n_docs = _stats(spark, data_dir)
+    terms = tx.dense_terms(stats, n_docs, CLUSTER_SPARSITY).select("term")
+    return cl.cut_tree(_ward_tree(spark, data_dir), terms, CUT_CLUSTERS)
+
+
+def term_cooccurrence_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five terms that each term kept at sparsity 0.15 shares most documents with."""
+    dtm, stats, n_docs = _stats(spark, data_dir)
+    return tx.cooccurring_terms(dtm, tx.dense_terms(stats, n_docs, CLUSTER_SPARSITY))
+
+
+def collection_key_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms found more or less often in a collection than in the whole corpus."""
+    files = load_table(spark, data_dir, "corpus_files").select(F.col("file_path").alias("doc_id"), "collection")
+    return tx.key_terms(term_matrix(spark, data_dir)[0], files)
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring terms and how far they are from meeting by chance."""
+    return tx.neighbour_terms(corpus_stem(spark, data_dir))
 
 
 def _kmeans(spark: SparkSession, data_dir: str):

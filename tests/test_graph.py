@@ -185,3 +185,18 @@ def test_graph_text_round_trip(spark, tmp_path):
     plans.write_graph(_toy(spark), out)
     back = sorted((r.node, r.score, r.links) for r in plans.read_graph(spark, out).collect())
     assert back == [("A", 1.0, ["B", "C"]), ("B", 1.0, ["C"]), ("C", 1.0, ["A", "D"]), ("D", 1.0, [])]
+
+
+def test_wanted_pages(spark):
+    # Made-up wiki lines for the test.
+    lines = spark.createDataFrame([(1, "A b, [[C d]] [[E|x]] [[E]]"), (2, "C d, [[A_b]] [[E]]"), (3, None)], "line_id long, line string")
+    assert [tuple(r) for r in g.wanted_pages(lines).collect()] == [("E", 2, 3)]
+
+
+def test_sources_of_a_score_add_up(spark, tmp_path):
+    found = g.rank_sources(g.page_rank(_state(_toy(spark)), 19, str(tmp_path / "rounds"))).collect()
+    ranked = {(r.page, r["rank"]): r for r in found}
+    assert [(ranked["C", k].source, round(ranked["C", k].contribution, 9)) for k in (1, 2)] == [("B", 0.036513188), ("A", 0.022902261)]
+    for page in "ABCD":
+        parts = [r.contribution for r in found if r.page == page]
+        assert math.isclose(0.02 + sum(parts), ranked[page, 1].score, rel_tol=1e-12)

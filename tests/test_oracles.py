@@ -17,7 +17,7 @@ CASES = [
     (college, "college_profile"), (matrix, "submatrix_select"),
     (ranges, "range_product"), (ranges, "leibniz_series"), (ranges, "range_jobs_folded"), (ranges, "range_expand"),
     (graph, "page_titles"), (graph, "page_links"), (graph, "link_graph_build"), (graph, "weighted_edges"),
-    (graph, "rank_step"), (graph, "rank_state_load"), (graph, "rank_state_report"),
+    (graph, "rank_step"), (graph, "rank_state_load"), (graph, "rank_state_report"), (graph, "wanted_pages"),
     (survival, "survival_records"), (survival, "survival_risk_table"), (survival, "km_cohort_curve"),
     (survival, "km_event_table"), (survival, "km_stratified"), (survival, "km_median"), (survival, "km_plot_points"),
     (survival, "km_censor_marks"), (survival, "cumulative_hazard"), (survival, "nelson_aalen_hazard"),

@@ -2,12 +2,15 @@
 
 import math
 import os
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tessera.functions.porter2 import stem
 from tessera.operators import text as tx
 from tessera.operators import clustering as cl
+from tessera.plans import textmining
 
 
 def docs(spark, texts):
@@ -101,3 +104,77 @@ def test_postings_are_sorted(spark):
     dtm = spark.createDataFrame([("d1", "a", 2), ("d0", "a", 1), ("d1", "b", 3)], "doc_id string, term string, n long")
     got = {r.term: (r.n_docs, [tuple(p) for p in r.postings]) for r in tx.term_postings(dtm).collect()}
     assert got == {"a": (2, [("d0", 1), ("d1", 2)]), "b": (1, [("d1", 3)])}
+
+
+def made_up_matrix(spark, counts):
+    rows = [(doc, term, n) for doc, own in counts.items() for term, n in own.items()]
+    return spark.createDataFrame(rows, "doc_id string, term string, n long").repartition(3)
+
+
+def random_counts(docs=40, terms=12):
+    """Made-up term counts; the first terms are in most documents."""
+    rng = random.Random(6)
+    return {f"d{i}": {f"t{t:02}": rng.randint(1, 5) for t in range(terms) if rng.random() > t / terms} for i in range(docs)}
+
+
+def test_cooccurring_terms_equal_brute_force(spark):
+    counts = random_counts()
+    kept = spark.createDataFrame([("t00",), ("t03",), ("t01",)], "term string")
+    found = sorted(map(tuple, tx.cooccurring_terms(made_up_matrix(spark, counts), kept).collect()))
+    expected = []
+    for term in ("t00", "t01", "t03"):
+        shared = Counter(other for own in counts.values() if term in own for other in own if other != term)
+        first = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:5]
+        expected += [(term, k + 1, other, n) for k, (other, n) in enumerate(first)]
+    assert found == expected
+    alone = made_up_matrix(spark, {"d": {"t00": 2}})
+    assert tx.cooccurring_terms(alone, kept).collect() == []
+
+
+def test_key_terms_of_collections(spark):
+    counts = random_counts()
+    place = {doc: f"c{i % 3}" for i, doc in enumerate(counts)}
+    matrix = made_up_matrix(spark, counts)
+    found = tx.key_terms(matrix, spark.createDataFrame(list(place.items()), "doc_id string, collection string")).collect()
+    sums = Counter()
+    for doc, own in counts.items():
+        for term, n in own.items():
+            sums[place[doc], term] += n
+    total = sum(sums.values())
+    assert {(r.collection, r.term): r.freq for r in found} == sums
+    for r in found:
+        size = sum(n for (c, _), n in sums.items() if c == r.collection)
+        b = sum(n for (c, t), n in sums.items() if t == r.term and c != r.collection)
+        expected = size * (r.freq + b) / total
+        rest = b * math.log(b / (r.freq + b - expected)) if b else 0
+        assert math.isclose(r.expected, expected) and abs(r.score - 2 * (r.freq * math.log(r.freq / expected) + rest)) < 0.0051
+    one = tx.key_terms(matrix, spark.createDataFrame([(doc, "all") for doc in counts], "doc_id string, collection string"))
+    assert {r.score for r in one.collect()} == {0.0}
+
+
+def test_neighbouring_terms(spark):
+    found = {(r.first, r.second): r for r in tx.neighbour_terms(docs(spark, ["red fox a red fox blue fox", "lone", "", None])).collect()}
+    assert {pair: r.n for pair, r in found.items()} == {("red", "fox"): 2, ("fox", "red"): 1, ("fox", "blue"): 1, ("blue", "fox"): 1}
+    assert (round(found["red", "fox"].expected, 2), found["red", "fox"].score) == (1.2, 2.91)
+
+
+def test_a_changed_corpus_is_noticed(spark, tmp_path):
+    def write(name, text):
+        rows = spark.createDataFrame([(f"texts/{name}", "c", text)], "file_path string, collection string, text string")
+        rows.write.mode("append").parquet(f"{tmp_path}/corpus_files.parquet")
+        return {r.term: r.freq for r in textmining.term_frequencies(spark, str(tmp_path)).collect()}
+
+    assert write("a", "fox fox") == {"fox": 2}
+    assert write("b", "fox owl") == {"fox": 3, "owl": 1}
+    saved = dict(textmining._SAVED)
+    assert {r.term for r in textmining.term_frequencies(spark, str(tmp_path)).collect()} == {"fox", "owl"} and textmining._SAVED == saved
+
+
+def test_frequent_terms_and_weights(spark, tmp_path):
+    text = " ".join(["fox"] * 600 + ["owl"] * 300 + ["elk"] * 299 + ["bat"] * 249)
+    rows = spark.createDataFrame([("texts/a", "c", text)], "file_path string, collection string, text string")
+    rows.write.parquet(f"{tmp_path}/corpus_files.parquet")
+    assert sorted(map(tuple, textmining.frequent_terms(spark, str(tmp_path)).collect())) == [("fox", 600, True), ("owl", 300, False)]
+    weights = {(r.list, r.term): round(r.weight, 3) for r in textmining.term_weights(spark, str(tmp_path)).collect()}
+    every = {"fox": 1.0, "owl": 0.5, "elk": 0.498, "bat": 0.415}
+    assert weights == {("max_words", term): w for term, w in every.items()} | {("min_freq", term): w for term, w in every.items() if term != "bat"}
