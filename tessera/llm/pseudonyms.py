@@ -3,12 +3,19 @@
 A value keeps its format: letters stay letters, digits stay digits, and a card
 number keeps a valid check digit. A keyed Feistel network permutes the values
 of one format. So equal values get equal pseudonyms in every document, and
-different values get different ones.
+different values get different ones. Card and phone numbers are permuted as bare digits, which
+are then put back between the signs that parted them. So a number keeps its
+links however it is spelled.
+
+Whoever knows the key can undo the pseudonyms. It comes from the caller or from
+the environment variable PSEUDONYM_KEY. Without either, each run draws its own.
 """
 
 from __future__ import annotations
 
 import math
+import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +35,19 @@ DAY_DATE = r"(?:0[1-9]|[12][0-9]|3[01])/(?:0[1-9]|1[0-2])/(?:19|20)[0-9]{2}(?![0
 VALUE = r"(?<![A-Za-z0-9+])(?<![0-9][.-])(?:" + "|".join([EMAIL, ISO_DATE, DAY_DATE, SOCIAL, IPV4, PHONE, CARD]) + ")"
 
 
-def _draw(key: str, step: Column | int, *parts: Column) -> Column:
+def secret_key() -> str:
+    """The key in PSEUDONYM_KEY, or a new random one."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
+def _digest(key: str, step: Column | int, value: Column) -> Column:
+    """Keyed digest of a value as 128 hexadecimal digits."""
+    return F.sha2(F.concat_ws(":", F.lit(key), F.lit(step), value, F.lit(key)), 512)
+
+
+def _draw(key: str, step: int, value: Column) -> Column:
     """Keyed pseudo-random number from 0 to 2**52 - 1."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(key), F.lit(step), *parts), 12)
+    return F.conv(F.substring(_digest(key, step, value), 1, 13), 16, 10).cast("long")
 
 
 def permute_number(value: Column, left: int, right: int, key: str) -> Column:
@@ -53,14 +70,17 @@ def permute_characters(value: Column, key: str) -> Column:
     shape = F.regexp_replace(F.regexp_replace(value, "(?<![0-9])[2-9]", "g"), "(?<![0-9g])[01]", "b")
 
     def shifted(part: Column, other: Column, start: Column, step: Column) -> Column:
-        def one(char: Column, at: Column) -> Column:
+        def one(char: Column, at: Column, digest: Column) -> Column:
             kind = F.substring(shape, at + start + 1, F.lit(1))
             low = F.when(char.between("a", "z"), 97).when(char.between("A", "Z"), 65).when(kind == "g", 50).otherwise(48)
             size = F.when(char.rlike("[A-Za-z]"), 26).when(kind == "g", 8).when(kind == "b", 2).otherwise(10)
-            code = low + F.pmod(F.ascii(char) - low + _draw(key, step, other, at), size)
+            drawn = F.conv(F.substring(digest, at % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int")
+            code = low + F.pmod(F.ascii(char) - low + drawn, size)
             return F.when(char.rlike("[A-Za-z0-9]"), F.char(code)).otherwise(char)
 
-        return F.array_join(F.transform(F.split(part, ""), one), "")
+        # A list of one digest, so that it isn't worked out for every character.
+        digests = F.array(_digest(key, step, other))
+        return F.transform(digests, lambda digest: F.array_join(F.transform(F.split(part, ""), lambda char, at: one(char, at, digest)), ""))[0]
 
     def turn(halves: Column, step: Column) -> Column:
         first, second = halves[0], halves[1]
@@ -85,14 +105,29 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _check_digit(body: Column) -> Column:
-    return F.pmod(-_luhn_sum(F.regexp_replace(body, "[^0-9]", "")), F.lit(10)).cast("string")
+    return F.pmod(-_luhn_sum(body), F.lit(10)).cast("string")
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _respelled(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced by ``digits``, one after the other."""
+
+    def one(char: Column, at: Column) -> Column:
+        place = F.length(_digits(F.substring(value, F.lit(1), at + 1)))
+        return F.when(char.rlike("[0-9]"), F.substring(digits, place, F.lit(1))).otherwise(char)
+
+    return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
 def _card(value: Column, key: str) -> Column:
     """Permute a card number and renew its check digit; leave numbers that fail the check."""
-    body = F.substring(value, F.lit(1), F.length(value) - 1)
-    moved = permute_characters(body, key)
-    return F.when(_check_digit(body) == F.substring(value, -1, 1), F.concat(moved, _check_digit(moved))).otherwise(value)
+    bare = _digits(value)
+    body = F.substring(bare, F.lit(1), F.length(bare) - 1)
+    moved = F.transform(F.array(permute_characters(body, key)), lambda new: _respelled(value, F.concat(new, _check_digit(new))))[0]
+    return F.when(_check_digit(body) == F.substring(bare, -1, 1), moved).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -143,9 +178,11 @@ def _mailbox(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Permute a phone number behind its country code."""
-    code = F.regexp_extract(value, "^[+][0-9]{1,3}(?![0-9])", 0)
-    return F.concat(code, permute_characters(F.substring(value, F.length(code) + 1, F.length(value)), key))
+    """Permute a phone number behind the first digit of its country code."""
+    bare = _digits(value)
+    moved = permute_characters(F.substring(bare, F.lit(2), F.length(bare)), key)
+    digits = F.array(F.concat(F.substring(bare, 1, 1), moved))
+    return F.transform(digits, lambda new: _respelled(value, new))[0]
 
 
 def pseudonymous_text(text: str, key: str) -> Column:
@@ -166,8 +203,8 @@ def _values(source: Column) -> Column:
     return F.regexp_extract_all(source, F.lit(VALUE), F.lit(0))
 
 
-def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
+def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """All documents with their personal values replaced, and how many values each one held."""
     found = F.when(F.col("text").rlike("[0-9@]"), F.size(_values(F.col("text")))).otherwise(0)
     documents = load_table(spark, data_dir, "documents")
-    return documents.select("doc_id", pseudonymous_text("text", key).alias("text"), found.alias("n_values"))
+    return documents.select("doc_id", pseudonymous_text("text", key or secret_key()).alias("text"), found.alias("n_values"))

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import decontamination, fertility, language_model, ngram_join, packing, pseudonyms, quality, repeats, sequences, sharding
@@ -84,6 +85,32 @@ def test_many_near_copies_take_few_comparisons(monkeypatch):
     assert sum(compared) < 10 * count
 
 
+def test_profiles_of_any_size_allow_every_link():
+    """Profiles of sets of up to 5000 members differ by no more than the sets, and tell unrelated sets apart."""
+    rng = np.random.default_rng(8)
+    for size in (30, 500, 1020, 1030, 5000):
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        near = np.concatenate([base[size // 20 :], rng.integers(0, 1 << 63, size // 20 + 1, dtype=np.uint64)])
+        other = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        sets = [np.unique(members) for members in (base, near, other)]
+        widths = [max(ngram_join.PROFILE, 1 << (len(m) // ngram_join.PER_COUNT).bit_length()) for m in sets]
+        counts = [np.bincount((m % np.uint64(w)).astype(int), minlength=w).astype(np.uint8).tobytes() for m, w in zip(sets, widths)]
+        profiles = ngram_join.Profiles.of(pa.chunked_array([pa.array(counts)]))
+        apart = profiles.apart(np.array([0, 0]), np.array([1, 2]))
+        assert apart[0] <= len(np.setxor1d(sets[0], sets[1]))
+        allowed = ngram_join._allowed(np.array([len(m) for m in sets]), profiles, np.array([0, 0]), np.array([1, 2]), 80)
+        assert allowed.tolist() == [True, False]
+
+
+def test_long_near_copies_are_joined(spark):
+    """Texts of thousands of words with 3 % of the words changed in one place, next to unrelated ones."""
+    base, other = words(5000, 31), words(5000, 32)
+    changed = base[:2000] + words(150, 33) + base[2150:]
+    rows = [(1, " ".join(base)), (2, " ".join(changed)), (3, " ".join(other)), (4, " ".join(base[:3000] + other[:2000]))]
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def test_links_do_not_depend_on_how_n_grams_are_sorted(monkeypatch, texts):
     sets = [members for members in ngram_join.ngram_sets(pa.array(texts), 4) if len(members)]
     whole = ngram_join.link_sets(sets, 85)
@@ -167,6 +194,26 @@ def test_pseudonyms_keep_format_and_stay_linked(spark):
     assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def test_numbers_keep_their_links_in_every_spelling(spark):
+    """The numbers are made up for the test."""
+    spellings = ["4047 3501 4923 5315", "4047350149235315", "4047-3501-4923-5315", "+1 (705) 555-8411", "+17055558411", "+1 705.555.8411"]
+    rows = spark.createDataFrame([(text,) for text in spellings], "text string")
+    found = [r[0] for r in rows.coalesce(1).select(pseudonyms.pseudonymous_text("text", "key")).collect()]
+    assert [re.sub("[0-9]", "0", text) for text in found] == [re.sub("[0-9]", "0", text) for text in spellings]
+    cards, phones = ({re.sub("[^0-9]", "", text) for text in part} for part in (found[:3], found[3:]))
+    assert len(cards) == len(phones) == 1 and cards.isdisjoint({"4047350149235315"}) and phones.isdisjoint({"17055558411"})
+    other = rows.coalesce(1).select(pseudonyms.pseudonymous_text("text", "another key")).first()[0]
+    assert other not in (found[0], spellings[0])
+
+
+def test_permuted_values_stay_apart(spark):
+    """A permutation: no two of many made-up values of one shape get the same pseudonym."""
+    numbers = spark.range(5000).selectExpr("lpad(id, 4, '0') AS value")
+    assert numbers.select(pseudonyms.permute_characters(F.col("value"), "key")).distinct().count() == 5000
+    dates = spark.range(3000).select(F.date_format(F.date_add(F.lit("1999-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
+    assert dates.select(pseudonyms.pseudonymous_text("text", "key")).distinct().count() == 3000
+
+
 def test_passages_with_few_edits_are_found(spark):
     item = " ".join(words(30, 99))
     edited = item[:40] + "#" + item[41:90] + item[91:]
