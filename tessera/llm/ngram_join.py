@@ -8,9 +8,9 @@ product small without losing a link:
 2. Two linked sets differ in few members, by a bound that follows from their
    sizes. Each set is cut into more parts than that, so linked sets have an
    equal part that isn't empty.
-3. Sets with an equal part are compared by a profile of 64 counts. Profiles of
-   linked sets can't differ by more than the bound either. Sets that pass,
-   directly or through others, form a block.
+3. Sets with an equal part are compared by a profile: counts of their members by
+   hash value, more of them for larger sets. Profiles of linked sets can't differ by
+   more than the bound either. Sets that pass, directly or through others, form a block.
 4. The matrix product runs within blocks only, in tiles of documents and
    n-grams. Pairs whose count stays below the bound of their sizes are dropped.
 """
@@ -18,6 +18,7 @@ product small without losing a link:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import count
 
@@ -34,7 +35,8 @@ from tessera.session import materialize
 
 WORDS, PERCENT = 4, 85
 GROWTH = 1.4
-PROFILE = 64
+PROFILE, PER_COUNT = 64, 8
+PROFILE_CELLS = 2_000_000
 SEEDS = 6
 TILE_DOCS, TILE_NGRAMS = 512, 4096
 BLOCK_DOCS, BLOCK_NGRAMS = 2000, 4_000_000
@@ -195,7 +197,8 @@ def _describe(words: int):
             for node, members in _nodes(batch.column(2), words):
                 nodes.append(node)
                 sizes.append(len(members))
-                counts = np.bincount((members & np.uint64(PROFILE - 1)).astype(np.int64), minlength=PROFILE)
+                width = max(PROFILE, 1 << (len(members) // PER_COUNT).bit_length())
+                counts = np.bincount((members & np.uint64(width - 1)).astype(np.int64), minlength=width)
                 profiles.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
             columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(profiles, pa.binary())]
             yield pa.RecordBatch.from_arrays(
@@ -248,14 +251,49 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tup
         yield regrouped()
 
 
-def _allowed(sizes: np.ndarray, profiles: np.ndarray, left: np.ndarray, right, percent: int) -> np.ndarray:
+@dataclass
+class Profiles:
+    """Profiles of any width, one after the other: where each begins, and its width (a power of two)."""
+
+    counts: np.ndarray
+    begins: np.ndarray
+    widths: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.ChunkedArray) -> Profiles:
+        profiles = column.to_pylist()
+        widths = np.array([len(profile) for profile in profiles], dtype=np.int64)
+        return cls(np.frombuffer(b"".join(profiles), np.uint8), np.cumsum(widths) - widths, widths)
+
+    def folded(self, rows: np.ndarray, width: int) -> np.ndarray:
+        """Profiles of ``rows`` as sets of ``width`` counts, as a narrower profile would have them."""
+        places = self.begins[rows, None] + np.arange(width)
+        total = self.counts[places].astype(np.int32)
+        for fold in range(1, int(self.widths[rows].max(initial=0)) // width):
+            wide = self.widths[rows] > fold * width
+            total[wide] += self.counts[places[wide] + fold * width]
+        return np.minimum(total, 255)
+
+    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Sum of the differences between the profiles of each pair of rows."""
+        widths, found = np.minimum(self.widths[left], self.widths[right]), np.zeros(len(left), np.int64)
+        for width in np.unique(widths):
+            pairs = np.flatnonzero(widths == width)
+            for some in np.array_split(pairs, len(pairs) * width // PROFILE_CELLS + 1):
+                found[some] = np.abs(self.folded(left[some], width) - self.folded(right[some], width)).sum(axis=1)
+        return found
+
+
+def _allowed(sizes: np.ndarray, profiles: Profiles, left: np.ndarray, right, percent: int) -> np.ndarray:
     """Whether sizes and profiles allow a link between rows ``left`` and ``right``."""
-    total = sizes[left] + sizes[right]
-    apart = np.abs(profiles[left] - profiles[right]).sum(axis=-1, dtype=np.int64)
-    return np.maximum(apart, np.abs(sizes[left] - sizes[right])) * (100 + percent) <= total * (100 - percent)
+    right = np.broadcast_to(right, left.shape)
+    most = (sizes[left] + sizes[right]) * (100 - percent)
+    fits = np.abs(sizes[left] - sizes[right]) * (100 + percent) <= most
+    fits[fits] = profiles.apart(left[fits], right[fits]) * (100 + percent) <= most[fits]
+    return fits
 
 
-def _reach(sizes: np.ndarray, profiles: np.ndarray, waiting: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _reach(sizes: np.ndarray, profiles: Profiles, waiting: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs that join the rows ``waiting`` as all allowed pairs would.
 
     Each row reached is compared only with those not reached yet, so many near
@@ -280,7 +318,7 @@ def _tie(percent: int):
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, "part"):
             nodes, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
-            profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16)
+            profiles = Profiles.of(table["profile"])
             ends = np.repeat(starts[1:], np.diff(starts))
             left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             spans = np.diff(starts)
@@ -355,9 +393,13 @@ def _grouped(df: DataFrame, words: int, percent: int) -> DataFrame:
     nodes = described.where("node IS NOT NULL").groupBy("node", "n_shingles", "profile").agg(one)
 
     parts = df.select("text").mapInArrow(_cut(words, percent), "node bigint, part bigint")
+    # Near copies have most parts in common. Parts that the same sets share are one, named after these sets.
     order = Window.partitionBy("part").orderBy("node")
-    beside = (F.lag("node").over(order) != F.col("node")) | (F.lead("node").over(order) != F.col("node"))
-    shared = parts.withColumn("shared", beside).where("shared").select("part", "node")
+    first = F.coalesce(F.lag("node").over(order) != F.col("node"), F.lit(True))
+    name = F.bit_xor(F.xxhash64("node")).over(Window.partitionBy("part"))
+    several = F.count(F.lit(1)).over(Window.partitionBy("part")) > 1
+    shared = parts.where("part IS NOT NULL").withColumn("first", first).where("first").withColumn("several", several)
+    shared = shared.withColumn("name", name).where("several").select(F.col("name").alias("part"), "node").distinct()
     profiled = shared.join(nodes.select("node", "n_shingles", "profile"), "node").repartition("part")
     ties = profiled.sortWithinPartitions("part").mapInArrow(_tie(percent), "a bigint, b bigint")
     blocks = materialize(components(ties).withColumnRenamed("label", "block"), "blocks")
