@@ -30,9 +30,9 @@ SUBSUMED_PERCENT = 100
 SEPARATORS = np.frombuffer(b".,;:!?\n\v\f\r", np.uint8)
 TEXT_BYTES = 4 << 20
 HOT_SHARE = 1000
-SLICES = 256
+WORD_SLICES, SLICES = 1024, 32
 SALTS = 16
-STRIPE = "lang string, prefix string, slice int, words string, counts array<bigint>"
+STRIPE = "lang string, prefix string, slice int, words string, counts array<int>"
 _KEY = ["lang", "prefix"]
 
 
@@ -80,7 +80,8 @@ def local_stripes(texts: TextSlice, langs: pa.Array, length: int, frequent: np.n
     own = mix(names.indices.to_numpy().astype(np.uint64) + np.uint64(1))[doc[at]]
     _, first, counts = np.unique(mix(window_hashes(hashes, length)[at] ^ own), return_index=True, return_counts=True)
     at, own = at[first], own[first]
-    part = np.where(np.isin(prefix[at], hot), 1 + (hashes[at + last] % np.uint64(SLICES)).astype(np.int32), 0).astype(np.int32)
+    slices = np.uint64(SLICES if last else WORD_SLICES)
+    part = np.where(np.isin(prefix[at], hot), 1 + (hashes[at + last] % slices).astype(np.int32), 0).astype(np.int32)
     stripe = mix(mix(prefix[at] ^ own) + part.astype(np.uint64))
     order = np.argsort(stripe, kind="stable")
     at, counts, part, stripe = at[order], counts[order], part[order], stripe[order]
@@ -94,7 +95,7 @@ def local_stripes(texts: TextSlice, langs: pa.Array, length: int, frequent: np.n
             pc.binary_join_element_wise(*before, " ") if before else pa.array([""] * len(heads), pa.string()),
             pa.array(part[starts]),
             pc.binary_join(pa.ListArray.from_arrays(bounds, words.take(pa.array(at + last))), " "),
-            pa.ListArray.from_arrays(bounds, pa.array(counts.astype(np.int64))),
+            pa.ListArray.from_arrays(bounds, pa.array(counts.astype(np.int32))),
         ],
         names=["lang", "prefix", "slice", "words", "counts"],
     )
@@ -119,7 +120,7 @@ def merge_stripes(batches: Iterator[pa.RecordBatch], length: int, least: int) ->
             continue
         words = pc.split_pattern(batch["words"], " ")
         row = pc.list_parent_indices(words)
-        columns = [batch["lang"].take(row), batch["prefix"].take(row), pc.list_flatten(words), pc.list_flatten(batch["counts"])]
+        columns = [batch["lang"].take(row), batch["prefix"].take(row), pc.list_flatten(words), pc.list_flatten(batch["counts"]).cast(pa.int64())]
         table = pa.table(columns, names=[*_KEY, "word", "n"])
         if held is not None:
             table = pa.concat_tables([held, table])
