@@ -14,13 +14,11 @@ from tessera.llm.decontamination import drop_contaminated
 from tessera.llm.documents import bound_batches
 from tessera.llm.ngram_join import keep_one_each
 from tessera.llm.packing import default_vocabulary, pack_documents
-from tessera.llm.pseudonyms import pseudonymous_text
+from tessera.llm.pseudonyms import pseudonymous_text, secret_key
 from tessera.llm.quality import keep_good
 from tessera.session import materialize
 from tessera.sources.tables import load_table
 
-PSEUDONYM_KEY = "documents"
-
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -42,7 +40,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def pseudonyms(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal values in the texts, and count the characters anew."""
-    changed = docs.withColumn("text", pseudonymous_text("text", PSEUDONYM_KEY))
+    changed = docs.withColumn("text", pseudonymous_text("text", secret_key()))
     return changed.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
