@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 
+FRACTION_STEPS = 1_000_000
+
 
 def _lower_gamma_series(a: float, x: float) -> float:
-    """Regularized lower incomplete gamma P(a, x) by its power series."""
+    """Regularized lower incomplete gamma P(a, x) by its power series, whose terms fall for x < a + 1."""
     term = 1.0 / a
     total = term
     n = 0
-    while abs(term) > abs(total) * 1e-17 and n < 10_000:
+    while abs(term) > abs(total) * 1e-17:
         n += 1
         term *= x / (a + n)
         total += term
@@ -24,7 +26,7 @@ def _upper_gamma_fraction(a: float, x: float) -> float:
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10_000):
+    for i in range(1, FRACTION_STEPS):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -34,9 +36,9 @@ def _upper_gamma_fraction(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h * math.exp(-x + a * math.log(x) - math.lgamma(a))
+        if abs(delta - 1.0) < 1e-15:
+            return h * math.exp(-x + a * math.log(x) - math.lgamma(a))
+    raise ArithmeticError(f"the gamma fraction for a={a}, x={x} did not settle in {FRACTION_STEPS} steps")
 
 
 def chi2_sf(x: float, df: int) -> float:

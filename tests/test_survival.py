@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.stats import chi2_sf
 from tessera.functions.ties import falling_sums
 from tessera.operators import survival as sv
 
@@ -162,3 +163,11 @@ def test_hazard_ratio_of_two_small_cohorts(spark):
     for study in ("a", "quiet", "none", "apart"):
         assert tuple(found[study, 1])[4:] == (1.0, None, None, None)
         assert study == "a" or tuple(found[study, 2])[4:] == (None,) * 4
+
+
+def test_chi_square_tail_equals_its_closed_form():
+    """With even degrees of freedom the tail is a finite sum."""
+    for df in (4, 10, 200):
+        for x in (0.5, df * 0.8, df * 1.1, df * 3):
+            terms = [math.exp(-x / 2 + k * math.log(x / 2) - math.lgamma(k + 1)) for k in range(df // 2)]
+            assert math.isclose(chi2_sf(x, df), math.fsum(terms), rel_tol=1e-9)
