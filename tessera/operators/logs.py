@@ -156,6 +156,11 @@ def peak_spans(lines: DataFrame, span: int = HOUR) -> DataFrame:
     return best.select("ip", "hits", F.col("peak.within").alias("peak_hits"), F.timestamp_seconds(-F.col("peak.col2")).alias("peak_start"))
 
 
+def file_day(log_file: Column) -> Column:
+    """The date that ends the name of a log file, null without a real one."""
+    return F.regexp_extract(log_file, r"([0-9]{4}-[0-9]{2}-[0-9]{2})\z", 1).try_cast("date")
+
+
 def late_share(lines: DataFrame, late: int = HOUR) -> DataFrame:
     """Per log file its lines, those with a time, and those from ``late`` seconds or more before the file's day.
 
@@ -163,8 +168,7 @@ def late_share(lines: DataFrame, late: int = HOUR) -> DataFrame:
     date there, late lines can't be told.
     """
     timed = physical_lines(lines.select(*LINE_KEY, F.unix_seconds(line_time(F.col("line"))).alias("second")))
-    day = F.regexp_extract("log_file", r"([0-9]{4}-[0-9]{2}-[0-9]{2})\z", 1).try_cast("date")
-    counted = timed.withColumn("start", F.unix_date(day).cast("long") * 24 * HOUR).groupBy("log_file", "start").agg(
+    counted = timed.withColumn("start", F.unix_date(file_day(F.col("log_file"))).cast("long") * 24 * HOUR).groupBy("log_file", "start").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("second").alias("timed_lines"),
         F.count_if(F.col("second") <= F.col("start") - late).alias("late"),

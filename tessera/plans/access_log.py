@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import logs, sketches
+from tessera.operators import logs, sketches, traffic
 from tessera.session import fresh_path
 from tessera.sources.tables import load_table, table_path
 from tessera.sources.text import read_counts, read_lines, write_lines, write_pairs
@@ -111,6 +111,12 @@ FROM fields
 WHERE try_strptime(f.at, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL AND (f.bytes = '-' OR try_cast(f.bytes AS BIGINT) IS NOT NULL)
 """
 
+DAILY_TRAFFIC_REPORT_SQL = f"""
+SELECT CAST(requested_at AS DATE) AS day, count(*) AS requests, count(DISTINCT address) AS clients,
+       count(*) FILTER (status >= 400) AS failed, CAST(coalesce(sum(bytes), 0) AS DECIMAL(38, 0)) AS bytes_sent
+FROM ({ACCESS_LOG_TABLE_SQL}) GROUP BY day
+"""
+
 
 def _access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "access_lines").select("log_file", "byte_offset", "line")
@@ -242,3 +248,27 @@ def client_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_line_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each log file's lines that are an hour or more older than the file's day."""
     return logs.late_share(_access_lines(spark, data_dir))
+
+
+def daily_traffic_report_job(spark: SparkSession, access_lines_path: str, arrivals_path: str, report_dir: str) -> DataFrame:
+    """Bring the report at ``report_dir`` up to date file day by file day, and return it.
+
+    The log is parsed once and laid out by the day that ends each file's name, at
+    ``arrivals_path``. Each day is then one batch that reads its own part alone.
+    Files without such a day form the last batch.
+    """
+    requests = logs.parse_requests(spark.read.parquet(access_lines_path)).where("well_formed")
+    arrival = F.coalesce(logs.file_day(F.col("log_file")).cast("string"), F.lit("undated"))
+    parts = requests.select("address", "requested_at", "status", "bytes", arrival.alias("arrival"))
+    parts.write.partitionBy("arrival").parquet(arrivals_path)
+    arrived = spark.read.schema(parts.schema).parquet(arrivals_path)
+    traffic.start_report(spark, report_dir)
+    for row in sorted(arrived.select("arrival").distinct().collect()):
+        traffic.add_batch(arrived.where(F.col("arrival") == row.arrival), row.arrival, report_dir)
+    return traffic.read_report(spark, report_dir)
+
+
+def daily_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, clients, failures and bytes per day, corrected as late lines arrive."""
+    folder = fresh_path(spark, "daily_traffic")
+    return daily_traffic_report_job(spark, table_path(data_dir, "access_lines"), f"{folder}/arrivals", f"{folder}/report")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import tables
+from tessera.operators.regression import linear_regression
 from tessera.sources.csv import read_csv
 from tessera.sources.tables import load_table
 
@@ -20,6 +21,10 @@ NUMERIC_COLUMNS = [
     "apps", "accept", "enroll", "top10perc", "outstate", "room_board",
     "books", "phd", "s_f_ratio", "expend", "grad_rate",
 ]
+REGRESSION_COLUMNS = [
+    "apps", "accept", "enroll", "top10perc", "outstate", "room_board",
+    "books", "phd", "s_f_ratio", "expend", "private",
+]
 
 _SLICE = f"""
     SELECT * FROM (
@@ -120,6 +125,15 @@ def college_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.summarize_columns(_colleges(spark, data_dir), NUMERIC_COLUMNS)
 
 
+def grad_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear regression of the graduation rate on all other figures and the private flag."""
+    flag = F.lower(F.trim("private"))
+    private = F.when(flag.isin("yes", "y"), 1).when(flag.isin("no", "n"), 0)
+    others = [name for name in REGRESSION_COLUMNS if name != "private"]
+    sheet = _colleges(spark, data_dir).select("grad_rate", *others, private.alias("private"))
+    return linear_regression(sheet, "grad_rate", REGRESSION_COLUMNS)
+
+
 def load_college_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load a college sheet saved as CSV (header, ``NA`` for missing, types
     inferred from the values), with ``row_no`` widened to bigint."""

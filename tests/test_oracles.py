@@ -12,6 +12,7 @@ CASES = [
     (access_log, "client_ip_lines"), (access_log, "client_hit_counts"),
     (access_log, "busiest_clients_strict"), (access_log, "busiest_clients_ranked"), (access_log, "client_hits_by_day"),
     (access_log, "client_visits"), (access_log, "client_peak_hour"), (access_log, "late_line_share"), (access_log, "access_log_table"),
+    (access_log, "daily_traffic_report"),
     (college, "college_slice"), (college, "college_slice_outstate_range"), (college, "college_outstate_range"),
     (college, "college_top_grad_rate"), (college, "college_grad_rate_at_least_80"), (college, "college_sorted"),
     (college, "college_profile"), (matrix, "submatrix_select"),
