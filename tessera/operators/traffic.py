@@ -1,9 +1,9 @@
 """Daily traffic totals, kept up to date as batches of requests arrive.
 
-A saved report is a folder. Every batch adds a sub-folder with its requests
-counted per day and client, and the whole report as it stands after it. A row in
-``complete`` names the sub-folder once both are whole, so a stopped run leaves
-nothing behind that is ever read.
+A saved report is a folder. Every batch adds its requests, counted per day and
+client, to the table ``clients``, and the whole report as it stands after it to
+``reports``. Both are parts of a name drawn for that try. A row in ``complete``
+gives the name once both are whole, so what a stopped run leaves is never read.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import Row
 
 TOTALS = ("requests", "failed", "bytes_sent")
-CLIENTS_SCHEMA = "address string, requests bigint, failed bigint, bytes_sent decimal(38,0), day date"
+CLIENTS_SCHEMA = "address string, requests bigint, failed bigint, bytes_sent decimal(38,0), part string, day date"
 REPORT_SCHEMA = "day date, requests bigint, clients bigint, failed bigint, bytes_sent decimal(38,0)"
-COMPLETE_SCHEMA = "number int, batch string, folder string"
+COMPLETE_SCHEMA = "number int, batch string, part string"
 
 
 def client_days(requests: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
     added = _added(spark, report_dir)
     if not added:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.schema(REPORT_SCHEMA).parquet(f"{report_dir}/{added[-1].folder}/report")
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{report_dir}/reports/{added[-1].part}")
 
 
 def add_batch(requests: DataFrame, batch: str, report_dir: str) -> None:
@@ -74,19 +74,17 @@ def add_batch(requests: DataFrame, batch: str, report_dir: str) -> None:
     added = _added(spark, report_dir)
     if any(row.batch == batch for row in added):
         return
-    folder = f"batch-{len(added):05d}-{uuid.uuid4().hex[:8]}"
-    client_days(requests).write.partitionBy("day").parquet(f"{report_dir}/{folder}/clients")
-    own = spark.read.schema(CLIENTS_SCHEMA).parquet(f"{report_dir}/{folder}/clients")
-    days = [row.day for row in own.select("day").distinct().collect()]
-    report = daily_totals(own)
+    part = f"{len(added):05d}-{uuid.uuid4().hex[:8]}"
+    counted = client_days(requests).withColumn("part", F.lit(part))
+    counted.write.mode("append").partitionBy("part", "day").parquet(f"{report_dir}/clients")
+    # Parts and days are folders, so filters on them spare the files of all others.
+    saved = spark.read.schema(CLIENTS_SCHEMA).parquet(f"{report_dir}/clients")
+    days = [row.day for row in saved.where(F.col("part") == part).select("day").distinct().collect()]
+    whole = F.col("part").isin([part, *(row.part for row in added)])
+    report = daily_totals(saved.where(whole & F.col("day").isin(days)))
     if added:
-        # A filter on the folders' own day column: files of other days are not opened.
-        folders = [f"{report_dir}/{row.folder}/clients" for row in added]
-        earlier = [spark.read.schema(CLIENTS_SCHEMA).parquet(path).where(F.col("day").isin(days)) for path in folders]
-        for clients in earlier:
-            own = own.unionByName(clients)
-        before = spark.read.schema(REPORT_SCHEMA).parquet(f"{report_dir}/{added[-1].folder}/report")
-        report = daily_totals(own).unionByName(before.where(~F.col("day").isin(days)))
-    report.coalesce(1).write.parquet(f"{report_dir}/{folder}/report")
-    marker = spark.createDataFrame([(len(added), batch, folder)], COMPLETE_SCHEMA)
+        before = spark.read.schema(REPORT_SCHEMA).parquet(f"{report_dir}/reports/{added[-1].part}")
+        report = report.unionByName(before.where(~F.col("day").isin(days)))
+    report.coalesce(1).write.parquet(f"{report_dir}/reports/{part}")
+    marker = spark.createDataFrame([(len(added), batch, part)], COMPLETE_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(f"{report_dir}/complete")

@@ -3,6 +3,8 @@
 import itertools
 from datetime import date, datetime, timezone
 
+from pyspark.sql import functions as F
+
 from tessera.operators import traffic
 
 
@@ -41,6 +43,7 @@ def test_unfinished_batch_is_not_read_and_can_be_added_again(spark, tmp_path):
     traffic.start_report(spark, folder)
     traffic.add_batch(requests(spark, BATCHES["a"]), "a", folder)
     # What a stopped run leaves: counts without a report and without a row in ``complete``.
-    traffic.client_days(requests(spark, BATCHES["b"])).write.partitionBy("day").parquet(f"{folder}/batch-00001-stopped/clients")
+    stopped = traffic.client_days(requests(spark, BATCHES["b"])).withColumn("part", F.lit("00001-stopped"))
+    stopped.write.mode("append").partitionBy("part", "day").parquet(f"{folder}/clients")
     traffic.add_batch(requests(spark, BATCHES["b"]), "b", folder)
     assert report(spark, folder) == EXPECTED
