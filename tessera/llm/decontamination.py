@@ -24,6 +24,8 @@ GRAM = 12
 EDITS_PERCENT = 6
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
+SLICE_MATCHES = 1 << 20
+IN_WORDS = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
 
 
 def _plain(data: np.ndarray) -> np.ndarray:
@@ -32,11 +34,13 @@ def _plain(data: np.ndarray) -> np.ndarray:
     return np.where((data > 8) & (data < 14), np.uint8(32), data)
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """A hash of the 12 bytes from each place on."""
+def _grams(data: np.ndarray, length: int = GRAM) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place on, 12 at most."""
     padded = np.concatenate([data, np.zeros(16, dtype=np.uint8)])
     eight = np.ndarray(len(data) + 4, dtype="<u8", buffer=padded, strides=(1,))
     tail = eight[4:]  # overlaps the first eight bytes by four
+    if length < GRAM:
+        eight, tail = (part & np.uint64((1 << 8 * min(max(size, 0), 8)) - 1) for part, size in ((eight, length), (tail, length - 4)))
     head = eight[: len(data)] * np.uint64(0x9E3779B97F4A7C15)
     return (head ^ (head >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + tail * np.uint64(0x94D049BB133111EB)
 
@@ -49,7 +53,8 @@ def align(item: np.ndarray, region: np.ndarray, low: int, high: int) -> tuple[in
     """
     width = high - low + 1
     places = np.arange(width)
-    padded = np.concatenate([np.zeros(max(0, -low), np.uint8), region[max(0, low) :], np.zeros(len(item) + width, np.uint8)])
+    near = region[max(0, low) : max(0, low + len(item) + width)]
+    padded = np.concatenate([np.zeros(max(0, -low), np.uint8), near, np.zeros(len(item) + width, np.uint8)])
     edits = np.zeros(width, dtype=np.int64)
     for i, byte in enumerate(item):
         changed = edits + (padded[i : i + width] != byte)
@@ -63,7 +68,8 @@ class PassageIndex:
     """The q-grams of benchmark texts, ready to search batches of documents.
 
     The edit budget of an item is 6 % of its bytes, or less where the count
-    would guarantee nothing. Items under 12 bytes are too short to be searched.
+    would guarantee nothing. Items under 12 bytes have no q-gram. They are found
+    where a text holds them unchanged, as whole words.
     """
 
     def __init__(self, texts: list[str | None]):
@@ -78,60 +84,110 @@ class PassageIndex:
         order = np.argsort(hashes, kind="stable")
         self.owner, self.place = owner[order], place[order]
         self.hashes, self.first, self.count = np.unique(hashes[order], return_index=True, return_counts=True)
+        self.sizes, self.width = sizes, self.budget + 1
+        self.short = {}
+        for length in range(1, GRAM):
+            owners = np.flatnonzero(sizes == length)
+            if len(owners):
+                keys = np.array([_grams(self.items[i], length)[0] for i in owners])
+                order = np.argsort(keys)
+                self.short[length] = keys[order], owners[order]
         self.present = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.present[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
 
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
-        """(row, item, start, end, edits) of every passage; places count characters of the text."""
-        if not len(self.hashes):
-            return
+        """(row, item, start, end, edits) of every passage; places count characters of the text.
+
+        A passage that begins within an earlier one of the same item isn't listed.
+        """
         for texts in text_slices(column):
             data = _plain(texts.data)
-            hashes = _grams(data)
-            at = np.flatnonzero(self.present[hashes >> np.uint64(64 - FILTER_BITS)])
-            found = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
-            same = self.hashes[found] == hashes[at]
-            at, found = at[same], found[same]
-            doc = np.searchsorted(texts.offsets, at, side="right") - 1
-            inside = at + GRAM <= texts.offsets[doc + 1]
-            at, found, doc = at[inside], found[inside], doc[inside]
-            times = self.count[found]
-            entry = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
-            item, diagonal = self.owner[entry], np.repeat(at, times) - self.place[entry]
-            doc = np.repeat(doc, times)
-            for row, which, start, end, edits in self._verified(texts.offsets, data, doc, item, diagonal):
+            found = [*self._long_passages(texts.offsets, data), *self._short_passages(texts.offsets, data)]
+            for row, which, start, end, edits in found:
                 begin = texts.offsets[row]
-                letters = np.cumsum((texts.data[begin:end] & 0xC0) != 0x80)
-                before = int(letters[start - begin - 1]) if start > begin else 0
-                yield texts.first + row, which, before, int(letters[-1]), edits
-
-    def _verified(self, offsets, data, doc, item, diagonal) -> set[tuple[int, int, int, int, int]]:
-        shift = int(max((len(x) for x in self.items), default=0)) + 1
-        band = (diagonal + shift) // (self.budget[item] + 1)
-        order = np.lexsort((band, item, doc))
-        doc, item, band = doc[order], item[order], band[order]
-        new = np.ones(len(doc), dtype=bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (band[1:] != band[:-1])
-        first = np.flatnonzero(new)
-        shared = np.diff(np.append(first, len(doc)))
-        doc, item, band = doc[first], item[first], band[first]
-        beside = np.zeros(len(first), dtype=bool)
-        beside[:-1] = (doc[1:] == doc[:-1]) & (item[1:] == item[:-1]) & (band[1:] == band[:-1] + 1)
-        both = shared + np.where(beside, np.append(shared[1:], 0), 0)
-        passages: dict[tuple[int, int, int], tuple[int, int]] = {}
-        for i in np.flatnonzero(both >= self.least[item]):
-            budget, pattern = int(self.budget[item[i]]), self.items[item[i]]
-            begin, stop = int(offsets[doc[i]]), int(offsets[doc[i] + 1])
-            low = int(band[i]) * (budget + 1) - shift - begin
-            region = data[begin:stop]
-            edits, end = align(pattern, region, low - budget, low + 3 * budget + 1)
-            if edits > budget or end > len(region):
+                before = int(np.count_nonzero((texts.data[begin:start] & 0xC0) != 0x80))
+                inside = int(np.count_nonzero((texts.data[start:end] & 0xC0) != 0x80))
+                yield texts.first + row, which, before, before + inside, edits
+
+    def _short_passages(self, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Whole words that equal an item under 12 bytes."""
+        if not self.short or not len(data):
+            return
+        edge = np.zeros(len(data) + 1, dtype=bool)
+        edge[offsets] = True
+        before, after = edge.copy(), edge
+        before[1:] |= ~IN_WORDS[data]
+        after[:-1] |= ~IN_WORDS[data]
+        starts = np.flatnonzero(before[:-1])
+        stops = offsets[np.searchsorted(offsets, starts, side="right")]
+        for length, (keys, owners) in self.short.items():
+            at = starts[starts + length <= stops]
+            at = at[after[at + length]]
+            hashes = _grams(data, length)[at]
+            first, last = np.searchsorted(keys, hashes), np.searchsorted(keys, hashes, side="right")
+            for i in np.flatnonzero(last > first):
+                row = int(np.searchsorted(offsets, at[i], side="right")) - 1
+                for which in owners[first[i] : last[i]]:
+                    yield row, int(which), int(at[i]), int(at[i]) + length, 0
+
+    def _long_passages(self, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        until: dict[tuple[int, int], int] = {}
+        for doc, item, low in self._full_bands(offsets, data):
+            budget, pattern = int(self.budget[item]), self.items[item]
+            high, begin = low + 3 * budget + 1, int(offsets[doc])
+            if high < until.get((doc, item), 0):
                 continue
+            region = data[begin : int(offsets[doc + 1])]
+            edits, end = align(pattern, region, low - budget, high)
+            if edits > budget or end > len(region) or end == until.get((doc, item)):
+                continue
+            until[doc, item] = end
             back = len(region) - end
             _, length = align(pattern[::-1], region[::-1], back, back + budget)
-            start = len(region) - length
-            passages[(int(doc[i]), int(item[i]), begin + end)] = (begin + max(0, start), edits)
-        return {(row, which, start, end, edits) for (row, which, end), (start, edits) in passages.items()}
+            yield doc, item, begin + max(0, len(region) - length), begin + end, edits
+
+    def _full_bands(self, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, lowest diagonal) of bands that share enough q-grams with the item, along with the next band.
+
+        Matches are counted about a million at a time. Bands that later matches
+        can't reach are then judged and forgotten, so memory doesn't depend on
+        how often texts and items repeat the same characters.
+        """
+        if not len(self.hashes) or not len(data):
+            return
+        hashes = _grams(data)
+        at = np.flatnonzero(self.present[hashes >> np.uint64(64 - FILTER_BITS)])
+        gram = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        doc = np.searchsorted(offsets, at, side="right") - 1
+        same = (self.hashes[gram] == hashes[at]) & (at + GRAM <= offsets[doc + 1])
+        at, gram, doc = at[same], gram[same], doc[same]
+        # Texts are counted as if they lay so far apart that no band touches two of them.
+        longest, widest = int(self.sizes.max()), int(self.width.max())
+        room = longest + 2 * widest
+        begins = offsets + room * np.arange(1, len(offsets) + 1)
+        place, span = at - offsets[doc] + begins[doc], int(begins[-1]) + room
+        upto = np.cumsum(self.count[gram])
+        total = int(upto[-1]) if len(upto) else 0
+        cells, shared = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for start in range(0, total, SLICE_MATCHES):
+            match = np.arange(start, min(start + SLICE_MATCHES, total))
+            hit = np.searchsorted(upto, match, side="right")
+            entry = self.first[gram[hit]] + match - upto[hit] + self.count[gram[hit]]
+            item = self.owner[entry]
+            new, times = np.unique(item * span + (place[hit] - self.place[entry]) // self.width[item], return_counts=True)
+            cells, which = np.unique(np.concatenate([cells, new]), return_inverse=True)
+            shared = np.bincount(which, np.concatenate([shared, times])).astype(np.int64)
+            item, band = np.divmod(cells, span)
+            done = (band + 2) * self.width[item] <= place[hit[-1]] - self.sizes[item]
+            if match[-1] == total - 1:
+                done[:] = True
+            both = shared.copy()
+            both[:-1] += np.where(cells[1:] == cells[:-1] + 1, shared[1:], 0)
+            full = np.flatnonzero(done & (both >= self.least[item]))
+            low = band[full] * self.width[item[full]]
+            text = np.searchsorted(begins - longest - widest, low, side="right") - 1
+            yield from zip(text.tolist(), item[full].tolist(), (low - begins[text]).tolist())
+            cells, shared = cells[~done], shared[~done]
 
 
 def _indexes(benchmark: DataFrame, key: str, text: str) -> Iterator[tuple[pa.Array, PassageIndex]]:
