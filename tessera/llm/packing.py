@@ -27,6 +27,8 @@ from tessera.session import materialize
 
 CAPACITY = 1024
 END_ID = 2
+# Tokens that the vocabulary has beside its ranks.
+ADDED_TOKENS = (("<|endoftext|>", 50256),)
 SEARCH_NODES = 500
 FILLINGS = 8
 FILLING_STEPS = 100
@@ -42,7 +44,7 @@ def cut_documents(df: DataFrame, key: str, text: str, vocabulary: str, capacity:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(vocabulary)
+        bpe = encoder(vocabulary, ADDED_TOKENS)
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 ids, bounds = bpe.encode(texts)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.documents import load_documents
 from tessera.llm.numbering import number_within
-from tessera.llm.packing import END_ID, default_vocabulary
+from tessera.llm.packing import ADDED_TOKENS, END_ID, default_vocabulary
 from tessera.llm.tokens import encoder
 from tessera.llm.words import mix, text_slices
 from tessera.session import fresh_path, materialize
@@ -61,7 +61,7 @@ def token_sequences(df: DataFrame, vocabulary: str, tokens: int) -> DataFrame:
     kind = df.select("doc_id").schema[0].dataType.simpleString()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(vocabulary)
+        bpe = encoder(vocabulary, ADDED_TOKENS)
         for batch in batches:
             rest, rest_doc = np.zeros(0, np.uint16), np.zeros(0, np.int64)
             slices = list(text_slices(batch.column(1)))

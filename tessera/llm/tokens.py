@@ -8,6 +8,7 @@ are reused. The ids equal those of encoding the text in one go.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -23,13 +24,19 @@ LONG_PIECE = 50_000
 
 
 class BpeEncoder:
-    """Encodes text slices with the ranks file at ``path`` (base64 token, rank)."""
+    """Encodes text slices with the ranks file at ``path`` (base64 token, rank).
 
-    def __init__(self, path: str):
+    ``added`` are tokens beside the ranks and their ids. Where a text holds one, it
+    is one id, and the text before and after it is encoded apart.
+    """
+
+    def __init__(self, path: str, added: tuple[tuple[str, int], ...] = ()):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self._added = dict(added)
+        self._find_added = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))).encode())
+        self._bytes = np.zeros(max([*ranks.values(), *self._added.values()]) + 1, dtype=np.int64)
         self.broken = np.zeros(len(self._bytes), dtype=bool)
         for token, rank in ranks.items():
             self._bytes[rank] = len(token)
@@ -51,6 +58,9 @@ class BpeEncoder:
             return np.zeros(0, dtype=np.uint32), np.zeros(texts.count + 1, dtype=np.int64)
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[texts.offsets] = cut[_safe_cuts(data)] = True
+        for found in self._find_added.finditer(data) if self._added else ():
+            if texts.offsets[np.searchsorted(texts.offsets, found.start(), side="right")] >= found.end():
+                cut[[found.start(), found.end()]] = True
         starts = np.flatnonzero(cut[:-1])
         ends = np.append(starts[1:], len(data))
         hashes = hash_spans(data, starts, ends)
@@ -79,7 +89,9 @@ class BpeEncoder:
         return ids, np.append(0, stop)[np.searchsorted(starts, texts.offsets)]
 
     def _encode_odd(self, text: str) -> list[int]:
-        """Encode a piece that may be one very long run, which the encoder's own pattern can't match."""
+        """Encode a piece that may be an added token, or one very long run, which the encoder's own pattern can't match."""
+        if text in self._added:
+            return [self._added[text]]
         if len(text) < LONG_PIECE:
             return self._bpe.encode_ordinary(text)
         parts = regex.findall(SPLIT_PATTERN, text)
@@ -127,6 +139,6 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> BpeEncoder:
+def encoder(path: str, added: tuple[tuple[str, int], ...] = ()) -> BpeEncoder:
     """One encoder per worker process and vocabulary, so its pieces serve later tasks."""
-    return BpeEncoder(path)
+    return BpeEncoder(path, added)

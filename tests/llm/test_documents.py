@@ -226,6 +226,42 @@ def test_passages_with_few_edits_are_found(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {3, 4, 5}
 
 
+def edits_within(item, text):
+    """Fewest edits that turn ``item`` into any part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(item, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (letter != other)))
+    return min(row)
+
+
+def test_passages_equal_full_edit_distance(monkeypatch):
+    """Made-up texts with random edits; matches are counted in very small slices, too."""
+    rng = random.Random(12)
+    items = [" ".join(words(n, 50 + n)) for n in (4, 9, 20, 33)] + ["z" * 70, "ab" * 40]
+    texts = [None, "", "z" * 300, "ab" * 130]
+    for _ in range(60):
+        part = list(rng.choice(items))
+        for _ in range(rng.randrange(1 + len(part) // 10)):
+            part[rng.randrange(len(part))] = rng.choice(["", "#", "##"])
+        texts.append(" ".join(words(rng.randrange(5), rng.random())) + "".join(part) + " ".join(words(rng.randrange(9), rng.random())))
+    index = decontamination.PassageIndex(items)
+    expected = {(i, j) for i, t in enumerate(texts) for j, item in enumerate(items) if edits_within(item, t or "") <= index.budget[j]}
+    found = sorted(index.search(pa.array(texts)))
+    assert {hit[:2] for hit in found} == expected and len(expected) > 20
+    assert all(edits_within(items[j], texts[i][start:end]) == edits for i, j, start, end, edits in found)
+    monkeypatch.setattr(decontamination, "SLICE_MATCHES", 50)
+    assert sorted(index.search(pa.array(texts))) == found
+
+
+def test_short_items_are_found_as_whole_words():
+    index = decontamination.PassageIndex(["42 is it", "é", "Yes", "42 is it", None, "", "eleven char"])
+    texts = ["so 42 IS\tit.", "42 is its", "142 is it", "é yes", None, "", "yes", "yesé", "eleven char"]
+    found = sorted(index.search(pa.array(texts)))
+    assert found == [(0, 0, 3, 11, 0), (0, 3, 3, 11, 0), (3, 1, 0, 1, 0), (3, 2, 2, 5, 0), (6, 2, 0, 3, 0), (8, 6, 0, 11, 0)]
+
+
 def test_later_copies_of_a_passage_are_removed(spark):
     passage = "Start " + " ".join(words(60, 3)) + "."
     rows = [(1, f"own words here. {passage} End."), (2, f"different start {passage} and more"), (3, "Start alone."), (4, None)]
