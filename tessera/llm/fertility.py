@@ -1,8 +1,8 @@
 """Quality rules from how public vocabularies split a text.
 
 Text that a vocabulary was made for gives long tokens, few broken characters and
-an even spread of tokens. Each language has its own usual range, measured over
-the whole corpus. A text far outside the range of its language is rejected.
+an even spread of tokens. Texts of one language and similar length have a usual
+range, measured over the whole corpus. A text far outside its range is rejected.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from tessera.session import materialize
 WINDOW = 8
 SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 BAND = 2.5
-STEADY_WORDS = 800
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "chars_per_token_multi", "broken_share", "evenness")
 
@@ -118,21 +117,22 @@ def apply_bands(measured: DataFrame, band: float = BAND) -> DataFrame:
 
     Base rules: at least 20 words, and at most 30 % of them in repeated
     windows. A text that passes is kept if each measure lies within the middle
-    half of its language, widened by ``band`` times its width on both sides,
-    and more for texts under 800 words, whose measures scatter more.
-    Texts without a language form a group of their own.
+    half of its language and length, widened by ``band`` times its width on both
+    sides. Texts are of one length between two powers of two in words, since
+    measures of short texts scatter more. Texts without a language form a group
+    of their own.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
+    length = F.floor(F.log2(F.greatest("n_words", F.lit(1))))
     middle = [F.percentile_approx(name, F.array(F.lit(0.25), F.lit(0.75)), 1000).alias(f"__{name}") for name in MEASURES]
-    ranges = measured.where("NOT base_failed").groupBy(F.col("lang").alias("__lang")).agg(*middle)
+    ranges = measured.where("NOT base_failed").groupBy(F.col("lang").alias("__lang"), length.alias("__length")).agg(*middle)
     inside = F.lit(True)
-    scatter = F.greatest(F.lit(1.0), F.sqrt(STEADY_WORDS / F.greatest("n_words", F.lit(1))))
     for name in MEASURES:
         low, high = F.col(f"__{name}")[0], F.col(f"__{name}")[1]
-        room = band * F.greatest(high - low, F.lit(0.02)) * scatter
+        room = band * F.greatest(high - low, F.lit(0.02))
         inside = inside & F.col(name).between(low - room, high + room)
-    judged = measured.join(ranges, F.col("lang").eqNullSafe(F.col("__lang")), "left")
+    judged = measured.join(ranges, F.col("lang").eqNullSafe(F.col("__lang")) & (length == F.col("__length")), "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).select(*measured.columns, "kept")
 
 

@@ -286,6 +286,32 @@ def test_base_counts_equal_brute_force(texts):
             assert counts == (len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(covered))
 
 
+def test_token_measures_equal_brute_force(texts):
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    vocabulary, other = (os.path.join(folder, f"byte_bpe_{name}.tiktoken") for name in ("50k", "multi_50k"))
+    tried = [text for text in [*texts, "日本 語 ü", "one one one two"] if text]
+    for part in text_slices(pa.array(tried), 700):
+        for i, (size, _, broken, even) in enumerate(zip(*fertility.token_measures(part, vocabulary, other))):
+            text = tried[part.first + i]
+            ids = reference.encode(text, add_special_tokens=False).ids
+            shares = [n / len(ids) for n in Counter(ids).values()]
+            spread = -sum(p * math.log(p) for p in shares) / math.log(len(ids)) if len(ids) > 1 else 1
+            assert (size, even) == pytest.approx((len(text) / len(ids), spread))
+            assert broken == pytest.approx(sum("\ufffd" in reference.decode([k]) for k in ids) / len(ids))
+
+
+def test_bands_follow_language_and_length(spark):
+    """Made-up measures: the same value is usual for short texts and odd for long ones."""
+    rows = [(i, lang, words, 4 + i % 5 * step) for i in range(40) for lang in ("en", None) for words, step in ((30, 0.5), (900, 0.01))]
+    rows += [(100, "en", 30, 7.0), (101, None, 900, 7.0), (102, "en", 19, 4.0), (103, "en", 900, None)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, n_words long, chars_per_token double")
+    others = {name: F.lit(0.5) for name in fertility.MEASURES[1:]} | {"n_repeat_words": F.lit(0)}
+    judged = fertility.apply_bands(measured.withColumns(others)).collect()
+    assert len(judged) == len(rows)
+    assert {r.doc_id for r in judged if not r.kept} == {101, 102, 103} and [r.doc_id for r in judged if r.base_failed] == [102]
+
+
 def test_model_probabilities_add_up_to_one(spark, documents, tmp_path):
     """With one-word texts, the scores of all known words and an unknown one are its whole distribution."""
     totals = language_model.fit_bigrams(documents, str(tmp_path))
