@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import with_position
+from tessera.session import materialize, shuffle_partitions
 
 
 def slice_rows(df: DataFrame, order_by: str, first: int, last: int, position: str = "position") -> DataFrame:
@@ -34,38 +35,51 @@ def column_mean(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*by).agg(F.avg(F.col(col).cast("double")).alias(f"mean_{col}"))
 
 
+def exact_quartiles(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Quartiles of numeric columns, by linear interpolation between order statistics.
+
+    One row per ``group`` (a struct of the ``by`` columns and ``column_name``) with a
+    value, and its quartiles in array ``q``. Distinct values are counted and dealt to
+    tasks in ranges, and only running counts decide where a quartile lies. So no
+    task or buffer holds all values of a column.
+    """
+    values = [F.struct(F.struct(*by, F.lit(c).alias("column_name")).alias("group"), F.col(c).cast("double").alias("value")) for c in cols]
+    counts = df.select(F.inline(F.array(*values))).where("value IS NOT NULL").groupBy("group", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranges = counts.repartitionByRange(shuffle_partitions(df.sparkSession), "group", "value")
+    ranges = materialize(ranges.withColumn("part", F.spark_partition_id()), "value-counts")
+
+    parts = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("group", "part").agg(F.sum("n").alias("size"))
+    totals = totals.withColumn("before", F.coalesce(F.sum("size").over(parts), F.lit(0)))
+    totals = totals.withColumn("last", F.sum("size").over(Window.partitionBy("group")) - 1)
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("group", "part").orderBy("value"))
+    placed = ranges.join(totals, ["group", "part"]).withColumn("upto", upto)
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((F.col("upto") > place) & (F.col("upto") - F.col("n") <= place), F.col("value")))
+
+    places = [F.col("last") * share for share in (0.25, 0.5, 0.75)]
+    ends = [F.struct(value_at(F.floor(p)).alias("low"), value_at(F.ceil(p)).alias("high"), F.max(p - F.floor(p)).alias("share")) for p in places]
+    found = placed.groupBy("group").agg(F.array(*ends).alias("ends"))
+    between = lambda e: F.when(e["low"] == e["high"], e["low"]).otherwise(e["low"] * (1 - e["share"]) + e["high"] * e["share"])
+    return found.select("group", F.transform("ends", between).alias("q"))
+
+
 def summarize_columns(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Profile of numeric columns: min, quartiles, median, mean, max, nulls.
 
-    One aggregation pass computes every statistic of every column (exact
-    quartiles by linear interpolation between order statistics); the wide
-    result is then unpivoted to one row per column.
+    One row per column and group. One aggregation gives all but the quartiles,
+    which ``exact_quartiles`` adds.
     """
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        aggs += [
-            F.min(x).alias(f"{c}__min"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.max(x).alias(f"{c}__max"),
-            (F.count(F.lit(1)) - F.count(x)).alias(f"{c}__nulls"),
-        ]
-    wide = df.groupBy(*by).agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q1"),
-            F.col(f"{c}__q")[1].alias("median"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__q")[2].alias("q3"),
-            F.col(f"{c}__max").alias("max"),
-            F.col(f"{c}__nulls").cast("long").alias("n_null"),
-        )
-        for c in cols
-    ]
-    return wide.select(*by, F.inline(F.array(*rows)))
+        missing = (F.count(F.lit(1)) - F.count(x)).alias("n_null")
+        aggs.append(F.struct(F.lit(c).alias("column_name"), F.min(x).alias("min"), F.avg(x).alias("mean"), F.max(x).alias("max"), missing))
+    rows = df.groupBy(*by).agg(F.array(*aggs).alias("rows")).select(*by, F.inline("rows"))
+    profile = rows.withColumn("group", F.struct(*by, "column_name")).join(exact_quartiles(df, cols, by), "group", "left")
+    quartiles = [F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))]
+    return profile.select(*by, "column_name", "min", *quartiles[:2], "mean", quartiles[2], "max", "n_null")
 
 
 def sort_rows(df: DataFrame, col: str, tiebreak: str, descending: bool = True) -> Sequence[Column]:

@@ -3,6 +3,8 @@
 import random
 import tempfile
 
+import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,23 @@ def test_profile_of_empty_column(spark):
     assert r.min is None and r.q1 is None and r.n_null == 2
 
 
+def test_quartiles_equal_sorted_values(spark):
+    """Made-up groups with ties, missing values and a missing group key, spread over several ranges."""
+    rng = random.Random(3)
+    rows = [(g, rng.choice([None, 0.5, rng.gauss(0, 9)]), rng.randrange(4)) for g in ("a", None, "c") for _ in range(rng.randrange(40, 300))]
+    found = tables.summarize_columns(spark.createDataFrame(rows, "g string, x double, y int"), ["x", "y"], ["g"]).collect()
+    assert len(found) == 6
+    for r in found:
+        values = [row[1 + "xy".index(r.column_name)] for row in rows if row[0] == r.g]
+        known = [v for v in values if v is not None]
+        assert (r.q1, r.median, r.q3) == pytest.approx(tuple(np.percentile(known, [25, 50, 75])))
+        assert (r.min, r.max, r.n_null) == (min(known), max(known), len(values) - len(known))
+
+
+def test_profile_of_empty_table(spark):
+    assert tables.summarize_columns(spark.createDataFrame([], "x int"), ["x"]).collect() == [("x", None, None, None, None, None, None, 0)]
+
+
 def test_slice_positions(spark):
     df = spark.createDataFrame([(i * 3, f"r{i}") for i in range(400)], "row_no long, name string")
     got = tables.slice_rows(df, "row_no", 270, 299).orderBy("position").collect()
