@@ -31,7 +31,7 @@ def within(present: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (present[bucket * (_PAGE // 8) + bit // 8] >> (bit % 8).astype(np.uint8)) & 1 == 1
 
 
-def maybe_among(column: str, keys: DataFrame, key: str) -> Column:
+def maybe_among(column: Column | str, keys: DataFrame, key: str) -> Column:
     """False where long ``column`` is surely not among ``keys``; other rows need the join.
 
     With very many keys the bitmap fills up, and then more rows go through the

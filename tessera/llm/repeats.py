@@ -3,8 +3,8 @@
 A unit is a line, or a sentence within it, so a passage is found even where it
 was pasted into a line. Units count as equal if their words are, whatever the
 case and white space. The earliest occurrence of a unit stays. Later ones go
-where they form a passage of at least 50 words in a row; single common phrases
-stay everywhere.
+where they form a passage of at least 50 words in a row. Shorter runs, such as a
+common greeting or a single menu line, stay everywhere.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,7 +59,8 @@ def text_units(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
 def repeated_passages(df: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     """Passages of ``df`` (``doc_id``, ``text``) of at least ``words`` words that occur earlier.
 
-    Earlier means a smaller ``doc_id``, or an earlier place in the same text.
+    Earlier means a smaller ``doc_id`` (null first), or an earlier place in the same text.
+    Rows equal in both columns count as one document, so no copy loses what the other keeps.
     Columns: ``doc_id``, ``version`` (a hash of the text), ``start`` and ``end``
     in characters of the original text, ``n_words``, and ``first_doc_id``, which
     keeps the passage's first unit. Null and empty texts have none.
@@ -74,7 +76,7 @@ def repeated_passages(df: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     source = df.select("doc_id", F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("version"), "text")
     schema = f"doc_id {kind}, row bigint, version bigint, " + ", ".join(f"{name} bigint" for name in _COLUMNS)
     units = materialize(source.mapInArrow(cut, schema), "units")
-    place = F.struct("doc_id", "row", "unit")
+    place = F.struct("doc_id", "version", "unit")
     seen = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     seen = materialize(seen.select("digest", "first"), "repeated-units")
     later = units.where(maybe_among("digest", seen, "digest")).join(seen, "digest").where(place != F.col("first"))
@@ -89,26 +91,46 @@ def repeated_passages(df: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     return passages.where(F.col("n_words") >= words).drop("row", "run")
 
 
-def without_passages(df: DataFrame, passages: DataFrame) -> DataFrame:
-    """``df`` with the given passages cut from column ``text``; all other columns stay."""
-    spans = passages.select("doc_id", "version", F.struct("start", "end").alias("span")).distinct()
-    spans = spans.groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version")).agg(
-        F.sort_array(F.collect_list("span")).alias("__spans")
+def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Each text without its spans, which are in order and do not overlap."""
+    kept = (
+        "".join(text[a:b] for a, b in zip([0, *last], [*first, len(text)]))
+        for text, first, last in zip(texts, starts, ends)
     )
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__version"))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("at"))
-    kept = F.aggregate(
-        "__spans",
-        start,
-        lambda done, span: F.struct(
-            F.concat(done["text"], F.substring("text", done["at"].cast("int") + 1, (span["start"] - done["at"]).cast("int"))).alias("text"),
-            span["end"].alias("at"),
-        ),
-        lambda done: F.concat(done["text"], F.substring("text", done["at"].cast("int") + 1, F.length("text"))),
+    return pd.Series(list(kept), dtype=object)
+
+
+def changed_documents(df: DataFrame, passages: DataFrame) -> DataFrame:
+    """The rows of ``df`` that hold any of the given passages, with these cut from column ``text``.
+
+    All columns stay, and ``passages`` is added: an array of ``start``, ``end``
+    (characters of the original text), ``n_words`` and ``first_doc_id``, in order.
+    """
+    passages = passages.distinct().groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "end", "n_words", "first_doc_id"))).alias("__passages")
     )
-    return df.join(spans, same, "left").withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(kept)).select(df.columns)
+    passages = materialize(passages, "passages")
+    version = F.xxhash64("text")
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (version == F.col("__version"))
+    found = df.where(maybe_among(version, passages, "__version")).join(passages, same)
+    cut = F.pandas_udf(_cut, "string")("text", F.col("__passages.start"), F.col("__passages.end"))
+    return found.select(*[cut.alias("text") if name == "text" else F.col(name) for name in df.columns], F.col("__passages").alias("passages"))
+
+
+def without_passages(df: DataFrame, passages: DataFrame) -> DataFrame:
+    """``df`` with the given passages cut from column ``text``; all other rows and columns stay as they are.
+
+    Null and empty texts stay too, and a text that consists of passages becomes empty.
+    """
+    spans = passages.select(F.col("doc_id").alias("__id"), F.col("version").alias("__version")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__version"))
+    return df.join(spans, same, "left_anti").unionByName(changed_documents(df, passages).select(df.columns))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages of 50 words or more that a document repeats from an earlier one."""
-    return repeated_passages(load_documents(spark, data_dir)).drop("version")
+    """Every document that repeats passages of 50 words or more from earlier ones, with its text after their removal.
+
+    Columns: ``doc_id``, ``text``, and ``passages``, which tells what was cut, where, and which document keeps it.
+    """
+    documents = load_documents(spark, data_dir).select("doc_id", "text")
+    return changed_documents(documents, repeated_passages(documents))

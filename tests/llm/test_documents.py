@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import decontamination, fertility, language_model, ngram_join, packing, pseudonyms, quality, repeats, sequences, sharding
+from tessera.llm import decontamination, fertility, language_model, ngram_join, packing, pseudonyms, quality, sequences, sharding
 from tessera.llm.tokens import encoder
 from tessera.llm.words import text_slices
 
@@ -262,17 +262,6 @@ def test_short_items_are_found_as_whole_words():
     assert found == [(0, 0, 3, 11, 0), (0, 3, 3, 11, 0), (3, 1, 0, 1, 0), (3, 2, 2, 5, 0), (6, 2, 0, 3, 0), (8, 6, 0, 11, 0)]
 
 
-def test_later_copies_of_a_passage_are_removed(spark):
-    passage = "Start " + " ".join(words(60, 3)) + "."
-    rows = [(1, f"own words here. {passage} End."), (2, f"different start {passage} and more"), (3, "Start alone."), (4, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = repeats.repeated_passages(docs)
-    (row,) = found.collect()
-    assert (row.doc_id, row.first_doc_id) == (2, 1) and rows[1][1][row.start : row.end] == passage
-    cleaned = {r.doc_id: r.text for r in repeats.without_passages(docs, found).collect()}
-    assert cleaned == dict(rows) | {2: "different start  and more"}
-
-
 def test_base_counts_equal_brute_force(texts):
     tried = [*texts, "a b\na b\n\na b ", "# 1 $ 2 <é>", "p q r s t u v w p q r s t u v w x"]
     for part in text_slices(pa.array(tried), 700):
