@@ -100,12 +100,8 @@ def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
     return pd.Series(list(kept), dtype=object)
 
 
-def changed_documents(df: DataFrame, passages: DataFrame) -> DataFrame:
-    """The rows of ``df`` that hold any of the given passages, with these cut from column ``text``.
-
-    All columns stay, and ``passages`` is added: an array of ``start``, ``end``
-    (characters of the original text), ``n_words`` and ``first_doc_id``, in order.
-    """
+def _cut_documents(df: DataFrame, passages: DataFrame) -> DataFrame:
+    """The rows of ``df`` that hold passages, without these, and ``__passages``."""
     passages = passages.distinct().groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "n_words", "first_doc_id"))).alias("__passages")
     )
@@ -114,7 +110,17 @@ def changed_documents(df: DataFrame, passages: DataFrame) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (version == F.col("__version"))
     found = df.where(maybe_among(version, passages, "__version")).join(passages, same)
     cut = F.pandas_udf(_cut, "string")("text", F.col("__passages.start"), F.col("__passages.end"))
-    return found.select(*[cut.alias("text") if name == "text" else F.col(name) for name in df.columns], F.col("__passages").alias("passages"))
+    return found.withColumn("text", cut).drop("__id", "__version")
+
+
+def changed_documents(df: DataFrame, passages: DataFrame) -> DataFrame:
+    """The rows of ``df`` that hold any of the given passages, with these cut from column ``text``.
+
+    All columns stay, and ``passages`` is added, in place of any column of that
+    name: an array of ``start``, ``end`` (characters of the original text),
+    ``n_words`` and ``first_doc_id``, in order.
+    """
+    return _cut_documents(df.drop("passages"), passages).withColumnRenamed("__passages", "passages")
 
 
 def without_passages(df: DataFrame, passages: DataFrame) -> DataFrame:
@@ -124,7 +130,7 @@ def without_passages(df: DataFrame, passages: DataFrame) -> DataFrame:
     """
     spans = passages.select(F.col("doc_id").alias("__id"), F.col("version").alias("__version")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__version"))
-    return df.join(spans, same, "left_anti").unionByName(changed_documents(df, passages).select(df.columns))
+    return df.join(spans, same, "left_anti").unionByName(_cut_documents(df, passages).drop("__passages"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
