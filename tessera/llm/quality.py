@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,8 +100,8 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> np.ndarray:
             return
         table = pa.Table.from_batches(held)
         rows = [
-            (np.frombuffer(b, np.int32), np.frombuffer(v, np.float32).astype(np.float64))
-            for b, v in zip(table["buckets"].to_pylist(), table["amounts"].to_pylist())
+            (np.frombuffer(b.as_buffer(), np.int32), np.frombuffer(v.as_buffer(), np.float32))
+            for b, v in zip(table["buckets"], table["amounts"])
         ]
         fitted = fit_ftrl(rows, table["label"].to_numpy())
         yield pa.RecordBatch.from_arrays([pa.array([fitted.tobytes()], pa.binary())], names=["weights"])
@@ -131,11 +130,10 @@ def held_out() -> Column:
 def quality_score(text: str, weights: np.ndarray) -> Column:
     """Score of column ``text`` from 0 to 1. A null or empty text gets the score of the bias."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.large_string(), from_pandas=True)
-        sums = [values @ weights[buckets] for buckets, values in ngram_features(column)]
-        return pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float) + weights[-1], -35, 35))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        sums = [values @ weights[buckets] for buckets, values in ngram_features(texts)]
+        return pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float) + weights[-1], -35, 35))))
 
     return score(text)
 
