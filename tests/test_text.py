@@ -158,6 +158,15 @@ def test_neighbouring_terms(spark):
     assert (round(found["red", "fox"].expected, 2), found["red", "fox"].score) == (1.2, 2.91)
 
 
+def test_a_filter_on_stems_does_not_stem_twice(spark, capsys):
+    corpus = docs(spark, ["red foxes"])
+    tx.clean_corpus(corpus, stem=True).where(F.length("text") > 3).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    tx.doc_term_matrix(corpus).explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_a_changed_corpus_is_noticed(spark, tmp_path):
     def write(name, text):
         rows = spark.createDataFrame([(f"texts/{name}", "c", text)], "file_path string, collection string, text string")
