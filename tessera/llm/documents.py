@@ -4,19 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import bound_batches
 from tessera.sources.tables import load_table
 
-BATCH_BYTES = "8m"
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Let the session hand texts to Python workers in batches of about 8 MB.
-
-    Spark limits batches to 10,000 rows and 64 MB, and an executor holds each one
-    several times. A single longer text still makes a batch of its own size.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table of ``data_dir``, to be read in bounded batches."""

@@ -167,6 +167,18 @@ def test_a_filter_on_stems_does_not_stem_twice(spark, capsys):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_texts_are_stemmed_in_small_batches(spark, tmp_path):
+    """600 made-up texts of 10 kB reach the Python workers in several batches."""
+    rows = spark.range(600).selectExpr("concat('texts/', id) AS file_path", "'c' AS collection", "repeat('fox owls ', 1100) AS text")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/corpus_files.parquet")
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    stemmed = textmining.corpus_stem(spark, str(tmp_path))
+    batch_size = F.pandas_udf(lambda texts: texts.str.len() * 0 + len(texts), "long")
+    sizes = stemmed.select(batch_size("text").alias("n"), "text").collect()
+    assert len(sizes) == 600 and sizes[0].text.startswith("fox owl fox")
+    assert max(row.n for row in sizes) < 200
+
+
 def test_a_changed_corpus_is_noticed(spark, tmp_path):
     def write(name, text):
         rows = spark.createDataFrame([(f"texts/{name}", "c", text)], "file_path string, collection string, text string")
