@@ -13,7 +13,8 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -48,21 +49,20 @@ def gram_matrix(dtm: DataFrame, index: DataFrame, p: int) -> DataFrame:
     # Documents per dense block, so a block holds about two million cells.
     block = max(1, 2_000_000 // max(p, 1))
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((p, p))
-        for pdf in batches:
-            vectors = pdf["v"].tolist()
-            for start in range(0, len(vectors), block):
-                chunk = vectors[start : start + block]
-                x = np.zeros((len(chunk), p))
-                for r, entries in enumerate(chunk):
-                    for e in entries:
-                        x[r, e["idx"]] = e["n"]
+        for batch in batches:
+            for start in range(0, batch.num_rows, block):
+                vectors = batch.column("v").slice(start, block)
+                row = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors))
+                idx, n = vectors.flatten().flatten()
+                x = np.zeros((len(vectors), p))
+                x[row, idx] = n
                 gram += x.T @ x
-        ii, jj = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
-        yield pd.DataFrame({"i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"), "g": gram.ravel()})
+        i, j = np.indices((p, p), dtype=np.int32)
+        yield pa.RecordBatch.from_arrays([i.ravel(), j.ravel(), gram.ravel()], ["i", "j", "g"])
 
-    sums = per_doc.mapInPandas(partial, "i int, j int, g double")
+    sums = per_doc.mapInArrow(partial, "i int, j int, g double")
     return sums.groupBy("i", "j").agg(F.sum("g").alias("g"))
 
 
