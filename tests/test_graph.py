@@ -200,3 +200,14 @@ def test_sources_of_a_score_add_up(spark, tmp_path):
     for page in "ABCD":
         parts = [r.contribution for r in found if r.page == page]
         assert math.isclose(0.02 + sum(parts), ranked[page, 1].score, rel_tol=1e-12)
+
+
+def test_rounds_are_saved_compressed_and_joined_without_sorting(spark, tmp_path, capsys):
+    setting = spark.conf.get(g.OPEN_FILES)
+    state = g.page_rank(_state(_toy(spark)), 1, str(tmp_path / "rounds"))
+    files = [f.name for f in (tmp_path / "rounds").glob("round-*/part-*")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+    assert spark.conf.get(g.OPEN_FILES) == setting
+    g.rank_step(state).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")
