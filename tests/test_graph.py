@@ -211,3 +211,18 @@ def test_rounds_are_saved_compressed_and_joined_without_sorting(spark, tmp_path,
     g.rank_step(state).explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")
+
+
+def test_names_with_one_key_get_another_seed(spark, monkeypatch):
+    """Under the first seed all names share a key here."""
+    whole = _scores(g.rank_step(_state(_toy(spark))))
+    monkeypatch.setattr(g, "node_key", lambda name, seed: F.when(seed == 0, F.lit(7).cast("long")).otherwise(F.xxhash64(name, seed)))
+    state = _state(_toy(spark))
+    assert {r.seed for r in state.collect()} == {1}
+    assert _scores(g.rank_step(state)) == pytest.approx(whole)
+
+
+def test_start_packs_all_links_in_one_shuffle(spark, capsys):
+    _state(_toy(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
