@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -226,3 +227,12 @@ def test_start_packs_all_links_in_one_shuffle(spark, capsys):
     _state(_toy(spark)).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1
+
+
+def test_shares_travel_by_key_and_links_stay_in_place(spark, tmp_path, capsys):
+    """Read back in a restart too, a round shuffles two numbers per target and no names."""
+    g.page_rank(_state(_toy(spark)), 1, str(tmp_path / "it's"))
+    g.rank_step(g.last_round(spark, str(tmp_path / "it's"))[1]).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = [part.split("Input")[1].split("\n")[0] for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+    assert len(shuffled) == 1 and re.fullmatch(r" \[2\]: \[\w+#\d+L, sum#\d+\]", shuffled[0])
