@@ -242,3 +242,9 @@ def test_lines_are_searched_for_links_once(spark, capsys):
     lines = spark.createDataFrame([(1, "A, [[B]]")], "line_id long, line string")
     g.page_links(lines).explain()
     assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
+def test_sources_are_shuffled_once_and_without_page_names(spark, tmp_path, capsys):
+    g.rank_sources(g.page_rank(_state(_toy(spark)), 0, str(tmp_path / "rounds"))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 2 and "hashpartitioning(page" not in plan
